@@ -40,8 +40,11 @@ def batch_table(file_col: str | Column = "landing_file") -> Column:
 def batch_date(file_col: str | Column = "landing_file") -> Column:
     """Date of a landing batch, from the DDMMYYYY in its file name."""
     c = F.col(file_col) if isinstance(file_col, str) else file_col
-    digits = F.regexp_extract(c, BATCH_FILE_PATTERN, 2)
-    return F.try_to_date(digits, "ddMMyyyy")
+    # String slicing instead of a regex per row: this runs on every landed row.
+    tail = F.substring_index(c, "_", -1)
+    iso = F.concat_ws("-", F.substring(tail, 5, 4), F.substring(tail, 3, 2), F.substring(tail, 1, 2))
+    shaped = (F.length(tail) == 13) & tail.endswith(".json") & c.contains("_")
+    return F.when(shaped, iso).try_cast("date")
 
 
 def batch_run_ts(date_col: Column, hour: int = 6) -> Column:

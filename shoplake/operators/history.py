@@ -130,8 +130,15 @@ def replay_history(df: DataFrame, keys: list[str], cols: list[str], tracked: lis
                                                      o["v"].alias("v"), F.lit(False).alias("a"))),
         F.transform(final["cur"], lambda c: F.struct(c["s"].alias("s"), c["s"].alias("e"), c["m"].alias("m"),
                                                      c["v"].alias("v"), F.lit(True).alias("a"))))
-    folded = (grouped.select(*keys, batches.alias("_b"))
-              .select(*keys, F.explode(versions).alias("_x"))
+    # A key landed once (most keys) needs no fold: its rows are current.
+    single = F.transform("_e", lambda x: F.struct(x["r"].alias("s"), x["r"].alias("e"), x["m"].alias("m"),
+                                                    x["v"].alias("v"), F.lit(True).alias("a")))
+    if latest_col:
+        top = F.array_max(F.transform("_e", lambda y: y["v"][latest_col]))
+        single = F.filter(single, lambda x: x["v"][latest_col] == top)
+    one_batch = F.size(F.array_distinct(F.transform("_e", lambda x: x["b"]))) == 1
+    folded = (grouped.select(*keys, "_e", batches.alias("_b"))
+              .select(*keys, F.explode(F.when(one_batch, single).otherwise(versions)).alias("_x"))
               .select(*[F.col(k) for k in keys],
                       *[F.col(f"_x.v.{c}").alias(c) for c in vals],
                       F.col("_x.s").alias(START), F.col("_x.e").alias(END),

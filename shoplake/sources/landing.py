@@ -3,13 +3,14 @@
 Layout under a landing root (any file system Spark can reach)::
 
     <targetpath>/<table>_DDMMYYYY.json/run_id=<run>/part-*.json   one batch attempt
-    <snapshot root>/load_date=YYYY-MM-DD/part-*.parquet          review snapshots
+    <snapshot root>/load_date=YYYY-MM-DD/run=<id>/part-*.parquet review snapshots
     <archive root>/<table>/year=/month=/day=/batch=/part-*.txt    archived batches
 
 Batches are written by executors, never collected.  A batch attempt becomes
 visible only when its audit row is appended (the commit); an attempt of a
 run that stopped before auditing stays invisible and the rerun lands a new
-attempt.  Archiving copies a batch into the dated archive and appends it to
+attempt.  Review snapshots work the same way: each write is a new run
+folder, and the snapshot log makes the newest run of a day the snapshot.  Archiving copies a batch into the dated archive and appends it to
 the archive log; readers of the landing zone skip logged batches.  Nothing
 is deleted here: physical clean-up of superseded attempts and archived
 batches is left to the storage's retention rules.
@@ -110,18 +111,47 @@ def bronze_json_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.select(*cols, "source_file")
 
 
-def write_snapshot(df: DataFrame, root: str, load_date: dt.date) -> None:
-    """Writes one review snapshot under ``load_date=``; a rerun on the same
-    day replaces only that day's partition (dynamic partition overwrite)."""
-    (df.withColumn("load_date", F.lit(load_date).cast("date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(root))
+SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()),
+                                   T.StructField("run", T.StringType()),
+                                   T.StructField("written_at", T.TimestampType())])
+
+
+def write_snapshot(df: DataFrame, root: str, load_date: dt.date,
+                   written_at: dt.datetime | None = None) -> str:
+    """Writes one review snapshot under ``load_date=<date>/run=<id>/`` and then
+    records it in the snapshot log.  A rerun on the same day writes a new
+    run folder that replaces the earlier one for readers; other days are
+    untouched and nothing is deleted."""
+    import uuid
+    spark = df.sparkSession
+    written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = f"{written_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/load_date={load_date:%Y-%m-%d}/run={run}"
+    df.write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(load_date, run, written_at)], SNAPSHOT_LOG_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/_snapshots"))
+    return path
+
+
+def snapshot_paths(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
+    """(load_date, folder) of the newest run of every snapshot day."""
+    log = f"{root.rstrip('/')}/_snapshots"
+    rows = (spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(log)
+            .groupBy("load_date").agg(F.max_by("run", F.struct("written_at", "run")).alias("run")).collect())
+    return sorted((r[0], f"{root.rstrip('/')}/load_date={r[0]:%Y-%m-%d}/run={r[1]}") for r in rows)
 
 
 def read_snapshots(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Every snapshot, cast to the declared schema, with ``load_date``."""
-    df = spark.read.option("basePath", root).parquet(root)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields],
-                     F.col("load_date").cast("date").alias("load_date"))
+    """Every snapshot day (its newest run), cast to the declared schema, with ``load_date``."""
+    from functools import reduce
+    parts = []
+    for d, path in snapshot_paths(spark, root):
+        df = spark.read.parquet(path)
+        parts.append(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields],
+                               F.lit(d).cast("date").alias("load_date")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType(spec.schema.fields + [T.StructField("load_date", T.DateType())]))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 # ----------------------------------------------------------------- listing and archive

@@ -22,7 +22,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored, one Parquet dataset per table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields far fewer splits than the cluster has cores.
+
+    A large table arrives as many files and row groups and is left as it is;
+    a table stored as a single unsplittable file would otherwise run every
+    map-side step in one task.  The round-robin shuffle is only taken when
+    the scan has under half as many splits as the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_landing(spark: SparkSession, data_dir: str, spec: S.TableSpec) -> DataFrame:
