@@ -10,14 +10,25 @@ to this module; joins are written plainly, so they check the Spark plans
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+_INCLUDE = re.compile(r"\{\{\s*(_[a-z0-9_]+)\s*\}\}")
+
+
+def _fragment(name: str) -> str:
+    lines = (SQL_DIR / f"{name}.sql").read_text().splitlines()
+    return "\n".join(l for l in lines if not l.startswith("--")).strip()
+
+
 def sql_text(name: str) -> str:
-    """The statement stored for query ``name``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The statement stored for query ``name``, with ``{{ _fragment }}``
+    references replaced by the shared CTE fragments of the same folder."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: _fragment(m.group(1)), text)
 
 
 def available() -> list[str]:
