@@ -72,13 +72,14 @@ def latest_full_load(df: DataFrame) -> DataFrame:
 def latest_state(df: DataFrame, spec: S.TableSpec) -> DataFrame:
     """Per source key, the landed row with the greatest change timestamp.
 
-    Rows tied on key and timestamp are identical apart from the batch file,
-    so any of them may represent the key.  ``max_by`` is a hash aggregate
-    with a map-side partial step, so a key landed many times is reduced
-    before the shuffle.
+    Rows tied on key and timestamp should be identical apart from the batch
+    file; if they are not, the row of the later batch wins.  ``max_by`` is a
+    hash aggregate with a map-side partial step, so a key landed many times
+    is reduced before the shuffle.
     """
     cols = spec.columns
     value = F.struct(*[F.col(c) for c in cols])
+    order = F.struct(F.col(spec.change_col), batch_date("landing_file"))
     agg = (df.groupBy(*spec.keys)
-           .agg(F.max_by(value, F.col(spec.change_col)).alias("_v")))
+           .agg(F.max_by(value, order).alias("_v")))
     return agg.where(F.col("_v").isNotNull()).select(*[F.col(f"_v.{c}").alias(c) for c in cols])
