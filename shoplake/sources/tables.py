@@ -25,20 +25,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
 
 
+SPREAD_MIN_BYTES = 2 << 20
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spreads a scan that yields far fewer splits than the cluster has cores.
 
     A large table arrives as many files and row groups and is left as it is;
-    a table stored as a single unsplittable file would otherwise run every
-    map-side step in one task.  The round-robin shuffle is only taken when
-    the scan has under half as many splits as the default parallelism.
+    a sizeable table stored as one unsplittable file would otherwise run
+    every map-side step in one task.  The round-robin shuffle is only taken
+    when the scan has under half as many splits as the default parallelism
+    and holds at least ``SPREAD_MIN_BYTES`` (below that one task is faster
+    than a shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
+        if input_bytes(df) >= SPREAD_MIN_BYTES:
+            return df.repartition(cores)
     return df
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the files a scan reads (file-system metadata only)."""
+    from shoplake.sources.landing import file_size
+    return sum(file_size(df.sparkSession, f) for f in df.inputFiles())
+
+
 def read_landing(spark: SparkSession, data_dir: str, spec: S.TableSpec) -> DataFrame:
     """Landed rows of a source table with declared types plus ``landing_file``
     (``load_date`` for review snapshots)."""
