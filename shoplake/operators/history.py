@@ -92,61 +92,67 @@ def replay_history(df: DataFrame, keys: list[str], cols: list[str], tracked: lis
                     F.col("_m").alias("m"), F.struct(*vals).alias("v"))
     grouped = (counted.where(~nk).groupBy(*keys)
                .agg(F.array_sort(F.collect_list(elem)).alias("_e")))
-
-    def batch_rows(bb: Column) -> Column:
-        rows = F.filter("_e", lambda x: x["b"] == bb["b"])
-        if latest_col:
-            top = F.array_max(F.transform(rows, lambda y: y["v"][latest_col]))
-            rows = F.filter(rows, lambda x: x["v"][latest_col] == top)
-        return rows
-
-    batches = F.transform(
-        F.array_distinct(F.transform("_e", lambda x: F.struct(x["b"].alias("b"), x["r"].alias("r")))),
-        lambda bb: F.struct(bb["b"].alias("b"), bb["r"].alias("r"), batch_rows(bb).alias("rows")))
-
-    def cur_of(r: Column, a: Column) -> Column:
-        return F.struct(r.alias("s"), a["m"].alias("m"), a["v"].alias("v"))
-
-    def closed_of(c: Column, end: Column) -> Column:
-        return F.struct(c["s"].alias("s"), end.alias("e"), c["m"].alias("m"), c["v"].alias("v"))
-
-    def step(state: Column, bt: Column) -> Column:
-        hit = lambda c: F.exists(bt["rows"], lambda a: _changed(c["v"], a["v"], tracked, null_safe))
-        closing = F.filter(state["cur"], hit)
-        remaining = F.filter(state["cur"], lambda c: ~hit(c))
-        inserted = F.transform(bt["rows"], lambda a: cur_of(bt["r"], a))
-        new_cur = F.when(F.size(remaining) == 0, inserted).otherwise(remaining)
-        new_out = F.concat(state["out"], F.transform(closing, lambda c: closed_of(c, bt["r"])))
-        return F.struct(new_cur.alias("cur"), new_out.alias("out"))
-
-    first = F.element_at(F.col("_b"), 1)
-    cur0 = F.transform(first["rows"], lambda a: cur_of(first["r"], a))
-    out0 = F.transform(F.filter(cur0, lambda c: F.lit(False)), lambda c: closed_of(c, c["s"]))
-    rest = F.slice(F.col("_b"), 2, F.size("_b") - 1)
-    final = F.aggregate(rest, F.struct(cur0.alias("cur"), out0.alias("out")), step)
-
-    versions = F.concat(
-        F.transform(final["out"], lambda o: F.struct(o["s"].alias("s"), o["e"].alias("e"), o["m"].alias("m"),
-                                                     o["v"].alias("v"), F.lit(False).alias("a"))),
-        F.transform(final["cur"], lambda c: F.struct(c["s"].alias("s"), c["s"].alias("e"), c["m"].alias("m"),
-                                                     c["v"].alias("v"), F.lit(True).alias("a"))))
-    # A key landed once (most keys) needs no fold: its rows are current.
-    single = F.transform("_e", lambda x: F.struct(x["r"].alias("s"), x["r"].alias("e"), x["m"].alias("m"),
-                                                    x["v"].alias("v"), F.lit(True).alias("a")))
-    if latest_col:
-        top = F.array_max(F.transform("_e", lambda y: y["v"][latest_col]))
-        single = F.filter(single, lambda x: x["v"][latest_col] == top)
-    one_batch = F.size(F.array_distinct(F.transform("_e", lambda x: x["b"]))) == 1
-    folded = (grouped.select(*keys, "_e", batches.alias("_b"))
-              .select(*keys, F.explode(F.when(one_batch, single).otherwise(versions)).alias("_x"))
+    b_expr, fold_expr = _fold_sql(vals, tracked, latest_col, null_safe)
+    folded = (grouped.select(*keys, "_e", F.expr(b_expr).alias("_b"))
+              .select(*keys, F.explode(F.expr(fold_expr)).alias("_x"))
               .select(*[F.col(k) for k in keys],
-                      *[F.col(f"_x.v.{c}").alias(c) for c in vals],
+                      *[F.col("_x.v").getField(c).alias(c) for c in vals],
                       F.col("_x.s").alias(START), F.col("_x.e").alias(END),
                       F.col("_x.a").alias(ACTIVE), F.col("_x.m").alias("_m")))
     both = folded.select(*cols, START, END, ACTIVE, "_m").unionByName(null_rows)
     return expand_multiplicity(both).select(*cols, START, END, ACTIVE)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _fold_sql(vals: list[str], tracked: list[str], latest_col: str | None,
+              null_safe: bool) -> tuple[str, str]:
+    """SQL text of the per-key fold (built once as text, so the expression
+    reaches the JVM in one call).
+
+    ``_e`` holds a key's (b = batch date, r = run time, m = multiplicity,
+    v = values) entries sorted by batch.  The first expression groups them
+    into batches, or is NULL when the key landed in one batch only; the
+    second applies the batches in order and returns the key's versions as
+    (s = start, e = end, m, v, a = active).
+    """
+    if null_safe:
+        changed = " OR ".join(f"NOT (c.v.{_q(t)} <=> a.v.{_q(t)})" for t in tracked)
+    else:
+        changed = " OR ".join(f"coalesce(c.v.{_q(t)} != a.v.{_q(t)}, false)" for t in tracked)
+    rows = "filter(_e, x -> x.b = bb.b)"
+    if latest_col:
+        lc = _q(latest_col)
+        rows = f"filter({rows}, x -> x.v.{lc} = array_max(transform({rows}, y -> y.v.{lc})))"
+    single_batch = "size(array_distinct(transform(_e, x -> x.b))) = 1"
+    batches = (f"CASE WHEN {single_batch} THEN NULL ELSE transform("
+               f"array_distinct(transform(_e, x -> named_struct('b', x.b, 'r', x.r))), "
+               f"bb -> named_struct('b', bb.b, 'r', bb.r, 'rows', {rows})) END")
+    single_rows = "_e"
+    if latest_col:
+        single_rows = f"filter(_e, x -> x.v.{lc} = array_max(transform(_e, y -> y.v.{lc})))"
+    single = (f"transform({single_rows}, x -> named_struct('s', x.r, 'e', x.r, 'm', x.m, 'v', x.v, 'a', true))")
+    hit = f"exists(bt.rows, a -> {changed})"
+    first = "element_at(_b, 1)"
+    start = (f"named_struct('cur', transform({first}.rows, a -> named_struct('s', {first}.r, 'm', a.m, 'v', a.v)), "
+             f"'out', transform(filter({first}.rows, a -> false), "
+             f"a -> named_struct('s', {first}.r, 'e', {first}.r, 'm', a.m, 'v', a.v)))")
+    merge = (f"(st, bt) -> named_struct("
+             f"'cur', CASE WHEN size(filter(st.cur, c -> NOT {hit})) = 0 "
+             f"THEN transform(bt.rows, a -> named_struct('s', bt.r, 'm', a.m, 'v', a.v)) "
+             f"ELSE filter(st.cur, c -> NOT {hit}) END, "
+             f"'out', concat(st.out, transform(filter(st.cur, c -> {hit}), "
+             f"c -> named_struct('s', c.s, 'e', bt.r, 'm', c.m, 'v', c.v))))")
+    finish = ("acc -> concat("
+              "transform(acc.out, o -> named_struct('s', o.s, 'e', o.e, 'm', o.m, 'v', o.v, 'a', false)), "
+              "transform(acc.cur, c -> named_struct('s', c.s, 'e', c.s, 'm', c.m, 'v', c.v, 'a', true)))")
+    fold = (f"CASE WHEN _b IS NULL THEN {single} ELSE "
+            f"aggregate(slice(_b, 2, size(_b) - 1), {start}, {merge}, {finish}) END")
+    return batches, fold
+
+
 def expand_multiplicity(df: DataFrame, col: str = "_m") -> DataFrame:
     """One row per unit of multiplicity (a generator in the same stage)."""
     return (df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col(col).cast("int"))))
