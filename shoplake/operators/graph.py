@@ -51,30 +51,39 @@ def bipartite_components(edges: DataFrame, left: str, right: str, *,
                                      "component")))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, *, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, *, rounds: int = 20, damping: float = 0.85,
+             checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank on an undirected graph.
 
     ``nodes``: column ``node``.  ``edges``: ``src``, ``dst``, ``w`` with each
     undirected edge listed once in each direction.  Rank mass of nodes
     without edges is spread evenly over all nodes.  Returns ``node``, ``rank``.
+    Each round is one join of the normalised edges with the ranks and one
+    grouped sum; the mass of edgeless nodes is a one-number aggregate.
+    Rounds are cached and every ``checkpoint_every``-th is checkpointed, so
+    lineage stays short and a lost executor recomputes a few rounds at most.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
-    n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    flagged = (nodes.select("node").distinct()
+               .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_d")), "node", "left")
+               .select("node", F.coalesce(F.col("_d"), F.lit(True)).alias("_d")).checkpoint())
+    n = flagged.count()
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
             .checkpoint())
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(rounds):
-        dangling = (ranks.join(has_out, "node", "left").where(F.col("_has").isNull())
-                    .agg(F.sum("rank")).first()[0]) or 0.0
-        contrib = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
+    ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    previous = []
+    for i in range(rounds):
+        dangling = ranks.where(F.col("_d")).agg(F.sum("rank")).first()[0] or 0.0
+        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        ranks = (nodes.join(contrib, "node", "left")
-                 .select("node", (F.lit((1 - damping) / n)
-                                  + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
-                                                      + F.lit(dangling / n))).alias("rank"))
-                 .checkpoint())
-    return ranks
+        ranks = (flagged.join(contrib, "node", "left")
+                 .select("node", "_d", (F.lit((1 - damping) / n)
+                                        + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
+                                                            + F.lit(dangling / n))).alias("rank")))
+        ranks = ranks.checkpoint() if (i + 1) % checkpoint_every == 0 else ranks.cache()
+        previous.append(ranks)
+        if len(previous) > 2:
+            previous.pop(0).unpersist()
+    return ranks.select("node", "rank")
