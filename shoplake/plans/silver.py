@@ -7,7 +7,6 @@ refresh job (``shoplake.plans.refresh``) writes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake import specs as S
 from shoplake.operators.history import ACTIVE, END, START, replay_history

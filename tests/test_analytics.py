@@ -5,7 +5,6 @@ import math
 import os
 from collections import Counter, defaultdict
 
-import duckdb
 import pytest
 
 from shoplake.plans import graphs, models, sales
@@ -90,8 +89,6 @@ def test_approximate_aggregates_stay_in_bounds(spark, which):
     lines = con.execute(SALE_LINES).fetchall()
     # distinct customers per day
     exact = defaultdict(set)
-    for o, p, a, c, d in lines:
-        pass
     for (c, d) in con.execute("""SELECT customer_id, CAST(order_date AS DATE) FROM shop_orders
                                  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC,
                                  strptime(substr(landing_file, length(landing_file) - 12, 8), '%d%m%Y') DESC) = 1""").fetchall():
