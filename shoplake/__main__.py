@@ -16,6 +16,7 @@ from shoplake.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs the chosen job."""
     ap = argparse.ArgumentParser(prog="shoplake")
     sub = ap.add_subparsers(dest="cmd", required=True)
     r = sub.add_parser("refresh", help="landed tables to silver and gold tables")

@@ -32,4 +32,5 @@ def sql_text(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the stored statements."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

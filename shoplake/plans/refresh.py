@@ -33,6 +33,7 @@ def bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def silver_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight silver tables of a landing folder, unwritten."""
     b = bronze(spark, data_dir)
     out = {}
     for spec in S.HISTORY_TABLES:
@@ -43,6 +44,7 @@ def silver_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def gold_frames(silver: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
+    """The five daily marts over the given silver tables."""
     s = silver
     return {
         "sales_summary": G.sales_summary(s["silver_orders"], s["silver_order_items"], s["silver_products"],

@@ -52,6 +52,7 @@ def quarantined_rows(df: DataFrame) -> DataFrame:
 
 
 def build_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine summary of the flagged silver tables of ``data_dir``."""
     from shoplake.plans.silver import Silver
     s = Silver(spark, data_dir)
     return quarantine_summary({"silver_categories": s.categories, "silver_products": s.products,

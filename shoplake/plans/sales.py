@@ -22,10 +22,12 @@ AS_OF = "2024-07-01"
 
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landed version of every order."""
     return latest_state(read_landing(spark, data_dir, S.ORDERS), S.ORDERS)
 
 
 def latest_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landed version of every order line."""
     return latest_state(read_landing(spark, data_dir, S.ORDER_ITEMS), S.ORDER_ITEMS)
 
 

@@ -35,6 +35,7 @@ def build_history(landed: DataFrame, spec: S.TableSpec, *, null_safe: bool = Fal
 
 def silver_history(spark: SparkSession, data_dir: str, spec: S.TableSpec, *,
                    null_safe: bool = False) -> DataFrame:
+    """Type-2 history of ``spec`` over every landed batch of ``data_dir``."""
     return build_history(history_input(spark, data_dir, spec), spec, null_safe=null_safe)
 
 
@@ -46,6 +47,7 @@ def build_snapshot(landed: DataFrame, spec: S.TableSpec) -> DataFrame:
 
 
 def silver_snapshot(spark: SparkSession, data_dir: str, spec: S.TableSpec) -> DataFrame:
+    """Latest full load of ``spec`` with quarantine flags."""
     return build_snapshot(read_landing(spark, data_dir, spec), spec)
 
 
@@ -60,10 +62,12 @@ def silver_customers_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order history over all landed batches."""
     return silver_history(spark, data_dir, S.ORDERS)
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line history over all landed batches."""
     return silver_history(spark, data_dir, S.ORDER_ITEMS)
 
 
@@ -78,14 +82,17 @@ def silver_customer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of the latest full load, flagged when id or name is missing."""
     return silver_snapshot(spark, data_dir, S.CATEGORIES)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of the latest full load, flagged when name or category is missing."""
     return silver_snapshot(spark, data_dir, S.PRODUCTS)
 
 
 def silver_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers of the latest full load, flagged when id or name is missing."""
     return silver_snapshot(spark, data_dir, S.SUPPLIERS)
 
 

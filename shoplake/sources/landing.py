@@ -172,16 +172,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
+    """Bytes under a path (file-system metadata)."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def batch_date_of(name: str) -> dt.date | None:
+    """Date of a batch file name ``<table>_DDMMYYYY.json``, or None."""
     import re
     m = re.match(BATCH_FILE_PATTERN, name)
     if not m:
@@ -194,6 +197,7 @@ def batch_date_of(name: str) -> dt.date | None:
 
 
 def read_archive_log(spark: SparkSession, archive_root: str) -> DataFrame:
+    """The archive log: one row per archived batch."""
     log = f"{archive_root.rstrip('/')}/_archive_log"
     if not path_exists(spark, log):
         return spark.createDataFrame([], ARCHIVE_LOG_SCHEMA)

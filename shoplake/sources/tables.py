@@ -17,6 +17,7 @@ from shoplake.functions.columns import batch_date
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landed table's Parquet dataset."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
