@@ -40,16 +40,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     than a shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
-        if input_bytes(df) >= SPREAD_MIN_BYTES:
-            return df.repartition(cores)
-    return df
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Bytes of the files a scan reads (file-system metadata only)."""
+    files = df.inputFiles()
+    if len(files) * 2 >= cores or df.rdd.getNumPartitions() * 2 >= cores:
+        return df
     from shoplake.sources.landing import file_size
-    return sum(file_size(df.sparkSession, f) for f in df.inputFiles())
+    if sum(file_size(df.sparkSession, f) for f in files) >= SPREAD_MIN_BYTES:
+        return df.repartition(cores)
+    return df
 
 
 def read_landing(spark: SparkSession, data_dir: str, spec: S.TableSpec) -> DataFrame:
