@@ -170,3 +170,22 @@ def invalid_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("quantity") <= 0, "non-positive quantity"))
     return (i.select("order_item_id", "order_id", "product_id", "quantity", "price", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed source table: its newest batch, how many batches landed,
+    the last successful audit, and how many batches landed after it (landed
+    but never audited, so invisible to the next watermark)."""
+    parts = []
+    for spec in S.BATCH_TABLES:
+        df = read_landing(spark, data_dir, spec)
+        parts.append(df.select("landing_file").distinct())
+    files = _union(parts).select(batch_table("landing_file").alias("table_name"),
+                                 batch_date("landing_file").alias("batch_date"))
+    audited = (read_table(spark, data_dir, "audit_log").where(F.col("status") == "SUCCESS")
+               .groupBy(F.col("tablename").alias("table_name")).agg(F.max("load_timestamp").alias("last_audited")))
+    j = files.join(audited, "table_name", "left")
+    late = F.col("last_audited").isNull() | (F.col("batch_date") > F.to_date("last_audited"))
+    return (j.groupBy("table_name").agg(
+        F.max("batch_date").alias("last_batch_date"), F.count(F.lit(1)).alias("batches"),
+        F.max("last_audited").alias("last_audited"), F.count_if(late).alias("unaudited_batches")))
