@@ -22,10 +22,14 @@ from shoplake.sources.landing import batch_date_of
 from shoplake.streaming.state import EpochTable
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Landing files of one table as a stream, one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("latestFirst", False).parquet(folder))
+def landing_stream(spark: SparkSession, folder: str, schema: T.StructType,
+                   files_per_trigger: int | None = 1) -> DataFrame:
+    """Landing files of one table as a stream, oldest first; one file per
+    micro-batch unless ``files_per_trigger`` allows more (None: all new files)."""
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def run(writer, checkpoint: str) -> None:
@@ -172,10 +176,11 @@ AUDIT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 
 
 def batch_audit(spark: SparkSession, folder: str, spec: S.TableSpec, audit_root: str,
-                checkpoint: str) -> EpochTable:
+                checkpoint: str, files_per_trigger: int | None = None) -> EpochTable:
     """Appends one audit row per arriving landing file: rows and highest
-    change time.  An epoch's rows are committed once, so a replayed epoch
-    adds nothing."""
+    change time.  Rows are grouped by file, so a micro-batch may hold many
+    files; an epoch's rows are committed once, so a replayed epoch adds
+    nothing."""
     from shoplake.functions.columns import batch_table
     schema = T.StructType(spec.schema.fields + [T.StructField("landing_file", T.StringType())])
     table = EpochTable(spark, f"{audit_root.rstrip('/')}/{spec.name}", AUDIT_SCHEMA)
@@ -189,5 +194,5 @@ def batch_audit(spark: SparkSession, folder: str, spec: S.TableSpec, audit_root:
                         "high_watermark"))
         table.write(epoch, rows)
 
-    run(landing_stream(spark, folder, schema).writeStream.foreachBatch(audit), checkpoint)
+    run(landing_stream(spark, folder, schema, files_per_trigger).writeStream.foreachBatch(audit), checkpoint)
     return table
