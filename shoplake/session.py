@@ -44,11 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for cut lineage, as the cluster configures it.
 
     ``spark.checkpoint.dir`` names a folder every executor can reach; jobs
-    write intermediate tables under it.  When it is unset (local runs and
-    tests) a fresh folder under the system temp directory is taken.
+    write intermediate tables under it.  When it is unset, a local session
+    (tests, a laptop) takes a fresh folder under the system temp directory;
+    any other master must name a shared folder, since a machine-local one
+    would not survive a lost executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
         conf_dir = tempfile.mkdtemp(prefix="shoplake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
