@@ -15,40 +15,55 @@ from pyspark.sql import functions as F
 from shoplake.session import checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, *,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected graph.
+
+    Returns ``node`` and ``component``, the least node it is connected with,
+    for every node that has an edge to another one.  Nodes may be of any
+    type with an order.
+
+    Two steps alternate: every node links its larger neighbours to its least
+    one, then its smaller neighbours and itself.  Paths halve each time, so
+    the rounds grow with the logarithm of the longest path.  A node with very
+    many edges is a skewed join key only, which adaptive execution splits.
+    """
+    checkpoint_dir(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    links = (edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                  .where("u != v").distinct())
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+        links = (smaller.unionByName(least.select("u", F.col("m").alias("v")))
+                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint())
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+        if state == seen:
+            break
+        seen = state
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as (left, right) edges.
 
     Returns one row per left node with ``component`` = least left id in its
     component, and one row per right node likewise; columns ``side``
-    ('left' or 'right'), ``node`` (as in the input), ``component``.
-    Label propagation: a right node takes the least label of its left
-    neighbours, a left node the least label of its right neighbours, until
-    no label changes.  Rounds grow with the component diameter, not with
-    the number of rows.
+    ('left' or 'right'), ``node`` (as text), ``component``.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
-         .select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()).checkpoint()
-    labels = e.select("l").distinct().withColumn("lab", F.col("l")).checkpoint()
-    for _ in range(max_rounds):
-        rlab = e.join(labels, "l").groupBy("r").agg(F.min("lab").alias("rlab"))
-        new = (e.join(rlab, "r").groupBy("l").agg(F.min("rlab").alias("lab2"))
-               .join(labels, "l")
-               .select("l", F.least("lab", "lab2").alias("lab"), (F.col("lab2") < F.col("lab")).alias("_chg")))
-        new = new.checkpoint()
-        changed = new.where(F.col("_chg")).limit(1).count()
-        labels = new.select("l", "lab")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    rlab = e.join(labels, "l").groupBy("r").agg(F.min("lab").alias("component"))
-    return (labels.select(F.lit("left").alias("side"), F.col("l").cast("string").alias("node"),
-                          F.col("lab").alias("component"))
-            .unionByName(rlab.select(F.lit("right").alias("side"), F.col("r").cast("string").alias("node"),
-                                     "component")))
+    null = lambda c: F.lit(None).cast(edges.schema[c].dataType)
+    node = lambda side, l, r: F.struct(F.lit(side).alias("side"), l.alias("l"), r.alias("r"))
+    pairs = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
+             .select(node(0, F.col(left), null(right)).alias("src"), node(1, null(left), F.col(right)).alias("dst")))
+    found = connected_components(pairs)
+    return found.select(F.when(F.col("node.side") == 0, "left").otherwise("right").alias("side"),
+                        F.coalesce(F.col("node.l").cast("string"), F.col("node.r").cast("string")).alias("node"),
+                        F.col("component.l").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, *, rounds: int = 20, damping: float = 0.85,
