@@ -93,12 +93,13 @@ def vocabulary(folder: str) -> ByteBpe:
     return ByteBpe(folder)
 
 
-def encode(docs: DataFrame, tokenizer_dir: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, ``token_starts`` and ``token_ends`` (characters).
+def encode(docs: DataFrame, tokenizer_dir: str, text: str = "text", offsets: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` and, if asked for, ``token_starts`` and
+    ``token_ends`` in characters.
 
     A null or empty text has no tokens.  Columns of these names are replaced.
     """
-    names = ["token_ids", "token_starts", "token_ends"]
+    names = ["token_ids", "token_starts", "token_ends"][:3 if offsets else 1]
     docs = docs.drop(*names)
     at = docs.columns.index(text)
 
@@ -106,14 +107,14 @@ def encode(docs: DataFrame, tokenizer_dir: str, text: str = "text") -> DataFrame
         bpe = vocabulary(tokenizer_dir)
 
         def compute(batch: pa.RecordBatch) -> list:
-            ids, starts, ends = [], [], []
-            for value in batch.column(at).to_pylist():
-                packed = bpe.packed_ids(text_of(value))
-                first, end = bpe.character_spans(text_of(value), packed)
-                ids.append(np.frombuffer(packed, dtype="<i4"))
-                starts.append(first.astype(np.int32))
-                ends.append(end.astype(np.int32))
-            return [ids, starts, ends]
+            texts = [text_of(x) for x in batch.column(at).to_pylist()]
+            packed = [bpe.packed_ids(t) for t in texts]
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+            columns = [np.frombuffer(b"".join(packed), dtype="<i4")]
+            if offsets:
+                spans = [bpe.character_spans(t, p) for t, p in zip(texts, packed)]
+                columns += [np.concatenate([s[i] for s in spans]) if spans else np.zeros(0) for i in (0, 1)]
+            return [pa.ListArray.from_arrays(ends, pa.array(c.astype(np.int32))) for c in columns]
 
         return compute
 

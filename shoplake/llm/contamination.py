@@ -11,6 +11,7 @@ before they are hashed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -151,22 +152,50 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     match nothing.  Items are sent to the tasks in blocks of about
     ``block_items``, with one pass over the documents for each block.
     """
-    blocks = max(1, -(-benchmark.count() // block_items))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = None
+    for items in item_blocks(benchmark, block_items, item_id, item_text):
+        part = rows.mapInArrow(search_for(items, shingle_words, threshold, radius), FIELDS)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def item_blocks(benchmark: DataFrame, block_items: int, item_id: str, item_text: str) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks small enough to send to every task; at least one."""
+    blocks = max(1, -(-benchmark.count() // block_items))
     for block in range(blocks):
-        items = [tuple(r) for r in benchmark.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
-                 .select(F.col(item_id).cast("long"), item_text).distinct().collect()]
+        yield [tuple(r) for r in benchmark.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
+               .select(F.col(item_id).cast("long"), item_text).distinct().collect()]
+
 
-        def search(batches, items=items):
+def search_for(items: list[tuple[int, str]], shingle_words: int, threshold: float, radius: int):
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+    names = ["doc_id", "item_id", "first_word", "n_words", "similarity"]
+
+    def search(batches):
+        index = ItemIndex(items, shingle_words, threshold, radius)
+        for batch in batches:
+            hits = [(d, *hit) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                    for hit in (index.find(t) if t and index.ids else ())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*hits) if hits else [[]] * 5, kinds)], names=names)
+
+    return search
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
+                         radius: int = 15, block_items: int = 2_000, text: str = "text",
+                         item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``docs`` less those that hold a passage of any item, with their columns
+    as they are.  Rows are judged where they lie, so nothing is shuffled."""
+    at = docs.columns.index(text)
+
+    def keep(items):
+        def run(batches):
             index = ItemIndex(items, shingle_words, threshold, radius)
             for batch in batches:
-                hits = [(d, *hit) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                        for hit in (index.find(t) if t and index.ids else ())]
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*hits) if hits else [[]] * 5, kinds)],
-                                                 names=["doc_id", "item_id", "first_word", "n_words", "similarity"])
+                yield batch.filter(pa.array([not (t and index.ids and index.find(t)) for t in batch.column(at).to_pylist()], pa.bool_()))
+        return run
 
-        part = rows.mapInArrow(search, FIELDS)
-        found = part if found is None else found.unionByName(part)
-    return found
+    for items in item_blocks(benchmark, block_items, item_id, item_text):
+        docs = docs.mapInArrow(keep(items), docs.schema)
+    return docs

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, contamination, html_text, neighbours, secrets, toxicity
+from shoplake.llm import byte_bpe, contamination, html_text, jaccard, neighbours, secrets, toxicity
 from shoplake.llm.common import read
 
 TOXIC_FROM = 0.7
@@ -18,16 +18,30 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return contamination.contaminated(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
 
 
+def held_out_rows() -> Column:
+    """The third of all documents whose labels are never learned from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit(toxicity.training_rows(docs, labels, ~held_out_rows()))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out third."""
-    docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
-    model = toxicity.fit(toxicity.training_rows(docs, labels, ~held_out))
+    docs = read(spark, sf_dir, "documents")
+    held_out = held_out_rows()
+    model = toxicity_model(docs, read(spark, sf_dir, "labels"))
     scored = toxicity.score(docs.select("doc_id", "text"), model, output="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word n-grams."""
+    return jaccard.similar_groups(read(spark, sf_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read(spark, sf_dir, "pages")
