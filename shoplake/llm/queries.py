@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, contamination, html_text, jaccard, neighbours, secrets, toxicity
+from shoplake.llm import byte_bpe, contamination, html_text, jaccard, licenses, neighbours, repeats, secrets, toxicity
 from shoplake.llm.common import read
 
 TOXIC_FROM = 0.7
@@ -59,6 +59,17 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return byte_bpe.round_trip(read(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in the documents."""
+    return licenses.find_licenses(read(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 repeated bytes."""
+    found = repeats.remove_repeats(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read(spark, sf_dir, "embeddings")
