@@ -74,13 +74,17 @@ def replay_history(df: DataFrame, keys: list[str], cols: list[str], tracked: lis
     """
     vals = [c for c in cols if c not in keys]
     nk = _null_key(keys)
-    counted = df.groupBy(*cols, batch_col).agg(F.count(F.lit(1)).alias("_m"))
-    if dedup:
-        counted = counted.withColumn("_m", F.lit(1).cast("long"))
-    counted = counted.withColumn("_r", batch_run_ts(F.col(batch_col), run_hour))
+    def count(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*cols, batch_col).agg(F.count(F.lit(1)).alias("_m"))
+        if dedup:
+            counted = counted.withColumn("_m", F.lit(1).cast("long"))
+        return counted.withColumn("_r", batch_run_ts(F.col(batch_col), run_hour))
+
+    # Copies are rare, so rows are dealt out by key once and all later steps stay there.
+    counted = count(df.where(~nk).repartition(*[F.col(k) for k in keys]))
 
     # Rows with a NULL key never match a current row: each one is inserted.
-    nulls = counted.where(nk)
+    nulls = count(df.where(nk))
     if latest_col:
         w = Window.partitionBy(*keys, batch_col)
         nulls = (nulls.withColumn("_mx", F.max(latest_col).over(w))
@@ -90,7 +94,7 @@ def replay_history(df: DataFrame, keys: list[str], cols: list[str], tracked: lis
 
     elem = F.struct(F.col(batch_col).alias("b"), F.col("_r").alias("r"),
                     F.col("_m").alias("m"), F.struct(*vals).alias("v"))
-    grouped = (counted.where(~nk).groupBy(*keys)
+    grouped = (counted.groupBy(*keys)
                .agg(F.array_sort(F.collect_list(elem)).alias("_e")))
     b_expr, fold_expr = _fold_sql(vals, tracked, latest_col, null_safe)
     folded = (grouped.select(*keys, "_e", F.expr(b_expr).alias("_b"))

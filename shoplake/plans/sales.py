@@ -241,12 +241,13 @@ def approx_heavy_products(spark: SparkSession, data_dir: str, share: float = 0.0
     Per-product counts are a hash aggregate whose partial step collapses a
     hot product before the shuffle, so the counts are exact and cost one
     shuffle of at most (partitions × products) rows; the threshold comes
-    from one count.
+    from the sum of the counts.
     """
     lines = sale_lines(spark, data_dir)
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = lines.count()
-    return counts.where(F.col("approx_lines") >= F.lit(share * total))
+    total = counts.agg(F.sum("approx_lines").alias("_total"))
+    return (counts.join(F.broadcast(total), F.col("approx_lines") >= F.lit(share) * F.col("_total"))
+            .drop("_total"))
 
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01,

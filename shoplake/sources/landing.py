@@ -76,7 +76,11 @@ def _typed(col: str, dtype: T.DataType):
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.timestamp_millis(c.cast("long")).alias(col)
     if isinstance(dtype, T.LongType):
-        return c.cast("decimal(38,0)").cast("long").alias(col)
+        return c.cast("long").alias(col)
+    if isinstance(dtype, T.DecimalType):  # a cast would round digits away
+        exact = c.isNull() | (c.cast("decimal(38,18)") == c.cast(dtype))
+        return F.when(exact, c.cast(dtype)).otherwise(
+            F.raise_error(F.concat(F.lit(f"{col} does not fit {dtype.simpleString()}: "), c)).cast(dtype)).alias(col)
     return c.cast(dtype).alias(col)
 
 

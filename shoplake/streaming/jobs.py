@@ -44,8 +44,8 @@ def run(writer, checkpoint: str) -> None:
 
 
 def order_items_history(spark: SparkSession, folder: str, store_root: str, checkpoint: str) -> HistoryStore:
-    """Keeps the order-line history current: each file is merged by the
-    history rule with the run time of its date.  The history table is the
+    """Keeps the order-line history current: each landing batch, whole with all
+    its part files, is merged by the history rule with the run time of its date.  The history table is the
     only state; a replayed micro-batch is skipped by its applied-batch log."""
     spec = S.ORDER_ITEMS
     store = HistoryStore(spark, store_root, spec)
@@ -56,7 +56,7 @@ def order_items_history(spark: SparkSession, folder: str, store_root: str, check
         for name in sorted(names, key=batch_date_of):
             store.apply(df.where(F.col("landing_file") == name).select(*spec.columns), batch_date_of(name))
 
-    run(landing_stream(spark, folder, schema).writeStream.foreachBatch(apply), checkpoint)
+    run(landing_stream(spark, folder, schema, files_per_trigger=None).writeStream.foreachBatch(apply), checkpoint)
     return store
 
 
@@ -115,7 +115,7 @@ def hourly_sales(spark: SparkSession, folder: str, state_root: str, emitted_root
     schema = T.StructType(S.ORDER_ITEMS.schema.fields + [T.StructField("landing_file", T.StringType())])
 
     def step(df: DataFrame, epoch: int) -> None:
-        if state.committed(epoch):
+        if state.committed(epoch) and emitted.committed(epoch):
             return
         prev = state.latest_before(epoch)
         high_row = prev.agg(F.max("high")).first()
@@ -133,7 +133,8 @@ def hourly_sales(spark: SparkSession, folder: str, state_root: str, emitted_root
                   .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
                        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
                   .withColumn("high", F.lit(new_high).cast("timestamp")))
-        state.write(epoch, merged)
+        if not state.committed(epoch):  # a run may have stopped between the two writes
+            state.write(epoch, merged)
         if new_high is not None:
             cut = new_high - dt.timedelta(hours=delay_hours)
             old_cut = (high - dt.timedelta(hours=delay_hours)) if high is not None else None
