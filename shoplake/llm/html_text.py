@@ -46,10 +46,14 @@ ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 WORD_PARTS = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
-# Weights of events that no labelled page showed.
-DEFAULT_WORD, DEFAULT_TAG = 1.0, -3.0
+# Blocks that text is made of; with inline tags, they cost a region next to nothing.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody tr td th figure figcaption".split())
+
+# Weights of events that no labelled page showed, and of those inside elements
+# that are left out anyway.
+DEFAULT_WORD, DEFAULT_TAG, TEXT_TAG, SKIPPED_EVENT = 1.0, -3.0, -0.1, -0.1
 # The most a word may weigh, so that a short notice does not outweigh the tags around it.
-MOST_WORD = 2.0
+MOST_WORD = 1.0
 
 
 def is_boilerplate(attributes: str) -> bool:
@@ -130,11 +134,16 @@ def region_text(page_events: list[tuple[str, str, bool]]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def tag_weight(kind: str, weights: dict[str, float]) -> float:
+    name = kind.lstrip("/")
+    return weights.get(kind, TEXT_TAG if name in INLINE or name in TEXT_BLOCKS else DEFAULT_TAG)
+
+
 def extract(page: str, weights: dict[str, float]) -> str:
     page_events = events(page)
     word = weights.get("word", DEFAULT_WORD)
-    scores = np.array([(word * len(text.split()) if kept else weights.get("skipped", DEFAULT_TAG)) if kind == "word"
-                       else weights.get(kind, DEFAULT_TAG if kept else 2 * DEFAULT_TAG) for kind, text, kept in page_events])
+    scores = np.array([SKIPPED_EVENT if not kept else word * len(text.split()) if kind == "word"
+                       else tag_weight(kind, weights) for kind, text, kept in page_events])
     start, end = best_region(scores)
     return region_text(page_events[start:end])
 
@@ -157,8 +166,8 @@ def fit_weights(pages: DataFrame, html_column: str = "html", page_id: str = "pag
                 for kind, text, kept in events(page):
                     if kind == "/article":
                         within = False
-                    name = kind if kept or kind != "word" else "skipped"
-                    (inside if within else outside)[name] += event_words(kind, text)
+                    if kept:
+                        (inside if within else outside)[kind] += event_words(kind, text)
                     if kind == "article":
                         within = True
         names = sorted(inside | outside)
@@ -175,7 +184,7 @@ def fit_weights(pages: DataFrame, html_column: str = "html", page_id: str = "pag
     total_in = sum(r["inside"] for r in counts) + 1
     total_out = sum(r["outside"] for r in counts) + 1
     odds = {r["event"]: float(np.log((r["inside"] + 1) / total_in) - np.log((r["outside"] + 1) / total_out)) for r in counts}
-    return {k: min(max(v, 0.5), MOST_WORD) if k == "word" else min(v, -0.05) for k, v in odds.items()}
+    return {k: min(max(v, 0.5), MOST_WORD) if k == "word" else max(min(v, -0.05), DEFAULT_TAG) for k, v in odds.items()}
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float], html_column: str = "html",
