@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.session import scratch_path
+
 # Fields of a record's header line by the version of its archive.
 ARC_FIELDS = {
     "1": ("url", "ip", "date", "content_type", "length"),
@@ -164,13 +166,13 @@ def to_warc_records(records: DataFrame, order_header: str) -> DataFrame:
             parts = [http_parts(b) for b in blocks]
             names = ["<urn:uuid:" + str(uuid.uuid5(RECORD_NAMESPACE, f"{a.rsplit('/', 1)[-1]}@{p}")) + ">"
                      for a, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            added = [pa.array(names), pa.array([digest(p) for _, p in parts]), pa.array([digest(b) for b in blocks]),
+            added = [pa.array(names), pa.array([digest(p) for _, p in parts]),
                      pa.array([header_number(h, order_header) for h, _ in parts], pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=described.fieldNames())
 
     from pyspark.sql.types import LongType, StringType, StructType
     described = StructType([*records.schema.fields]).add("record_id", StringType()).add("payload_digest", StringType()) \
-        .add("block_digest", StringType()).add("number", LongType())
+        .add("number", LongType())
     rows = records.mapInArrow(describe, described)
     order = F.struct(F.coalesce("number", F.lit(2**63 - 1)).alias("number"), F.col("archive"), F.col("position"))
     first = (rows.groupBy("payload_digest")
@@ -200,7 +202,7 @@ def warc_record(row: dict) -> bytes:
     headers = [("WARC-Type", "revisit" if repeated else "response"), ("WARC-Record-ID", row["record_id"]),
                ("WARC-Date", warc_time(row["archived_at"])), ("WARC-Target-URI", row["url"]), ("WARC-IP-Address", row["ip"]),
                ("WARC-Payload-Digest", "sha1:" + row["payload_digest"]),
-               ("WARC-Block-Digest", "sha1:" + (digest(block) if repeated else row["block_digest"]))]
+               ("WARC-Block-Digest", "sha1:" + digest(block))]
     if repeated:
         headers += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
                     ("WARC-Refers-To", row["first"]["record_id"]),
@@ -219,7 +221,7 @@ def write_archives(records: DataFrame, path: str, separator: str = "\r\n\r\n",
     column = records.columns[0]
     (records.select(F.col(column).cast("string").alias("value")).write
      .option("lineSep", separator).option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+     .option("zlib.compress.level", "TWO").option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def capture_report(warc: DataFrame, order_header: str) -> DataFrame:
@@ -244,8 +246,11 @@ def capture_report(warc: DataFrame, order_header: str) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    rows = warc.mapInArrow(describe, "number long, payload_bytes long, payload_digest string, record_type string, "
-                                     "record_id string, target string")
+    # Both sides of the join need the rows; the archives are read once for them.
+    stored = scratch_path(warc.sparkSession, "captures")
+    warc.mapInArrow(describe, "number long, payload_bytes long, payload_digest string, record_type string, "
+                              "record_id string, target string").write.parquet(stored)
+    rows = warc.sparkSession.read.parquet(stored)
     named = (rows.where("record_type = 'response'")
              .select(F.col("record_id").alias("target"), F.col("number").alias("refers_to")))
     return rows.join(named, "target", "left").drop("target", "record_id")
