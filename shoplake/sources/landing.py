@@ -209,7 +209,7 @@ def read_archive_log(spark: SparkSession, archive_root: str) -> DataFrame:
 
 
 def archive_batches(spark: SparkSession, table_dir: str, archive_root: str, batch_dirs: list[str],
-                    archived_at: dt.datetime) -> DataFrame:
+                    archived_at: dt.datetime, attempts: list[str] | None = None) -> DataFrame:
     """Copies the given landing batches into the archive, partitioned by
     year, month and day (from the DDMMYYYY in the name), batch and archive
     run, then appends them to the archive log.  Returns the log rows added
@@ -217,7 +217,8 @@ def archive_batches(spark: SparkSession, table_dir: str, archive_root: str, batc
     run writes under its own ``run=`` folder, so rows are never doubled;
     ``read_archive`` returns only logged copies.
 
-    Names not ending in ``.json`` are neither archived nor listed.
+    Names not ending in ``.json`` are neither archived nor listed.  With
+    ``attempts``, only those folders of the batches are copied.
     """
     done = {r[0] for r in read_archive_log(spark, archive_root).select("file_name").collect()}
     names = [n for n in batch_dirs if n.endswith(".json") and batch_date_of(n) and n not in done]
@@ -225,6 +226,8 @@ def archive_batches(spark: SparkSession, table_dir: str, archive_root: str, batc
         return spark.createDataFrame([], ARCHIVE_LOG_SCHEMA)
     run = f"{archived_at:%Y%m%d%H%M%S}"
     paths = [f"{table_dir.rstrip('/')}/{n}" for n in names]
+    if attempts is not None:
+        paths = [a for a in attempts if a.rsplit("/", 1)[0] in paths]
     text = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(paths)
             .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"),
                                                   r"/([^/]+\.json)/(?:[^/]+/)*[^/]+$", 1)))
@@ -259,14 +262,35 @@ def read_archive(spark: SparkSession, archive_root: str, table: str) -> DataFram
     return df.withColumn("run", F.col("run").cast("string")).join(F.broadcast(log), ["batch", "run"]).drop("run")
 
 
-def visible_batches(spark: SparkSession, table_dir: str, archive_root: str | None,
-                    committed: set[str] | None = None) -> list[str]:
-    """Batch names in landing that are committed (when ``committed`` is
-    given) and not archived, oldest first."""
-    names = [n for n in list_names(spark, table_dir) if n.endswith(".json") and batch_date_of(n)]
-    if committed is not None:
-        names = [n for n in names if n in committed]
+def committed_attempts(spark: SparkSession, table_dir: str, table: str, audit: DataFrame,
+                       archive_root: str | None = None) -> list[str]:
+    """Folders of a table's audited batch attempts, oldest first, without
+    archived batches.
+
+    Attempts of runs that stopped before auditing are left out.  A full load
+    that ran twice on one day counts once, with its last run; incremental
+    runs of one day hold different changes and all count.
+    """
+    rows = (audit.where((F.col("tablename") == table) & (F.col("status") == "SUCCESS"))
+            .where(F.col("landing_file").isNotNull() & F.col("run_id").isNotNull())
+            .select("load_timestamp", "run_id", "landing_file", F.lower("load_type").alias("load_type"))
+            .distinct().collect())
+    archived = set()
     if archive_root:
         archived = {r[0] for r in read_archive_log(spark, archive_root).select("file_name").collect()}
-        names = [n for n in names if n not in archived]
-    return sorted(names, key=batch_date_of)
+    runs: dict[str, list[str]] = {}
+    for _, run_id, name, load_type in sorted(rows, key=lambda r: (r[0], r[1])):
+        if name not in archived:
+            earlier = runs.get(name, []) if load_type == "incremental" else []
+            runs[name] = [*earlier, run_id]
+    return [f"{table_dir.rstrip('/')}/{name}/run_id={run_id}"
+            for name in sorted(runs, key=batch_date_of) for run_id in runs[name]]
+
+
+def read_landed(spark: SparkSession, table_dir: str, spec: TableSpec, table: str, audit: DataFrame,
+                archive_root: str | None = None) -> DataFrame:
+    """Typed rows of a table's committed, unarchived batches, with ``source_file``."""
+    paths = committed_attempts(spark, table_dir, table, audit, archive_root)
+    if not paths:
+        return spark.createDataFrame([], T.StructType(spec.schema.fields + [T.StructField("source_file", T.StringType())]))
+    return typed_batch(read_json_batches(spark, paths, spec), spec)
