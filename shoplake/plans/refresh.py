@@ -1,10 +1,10 @@
 """The daily refresh: landed tables to bronze, eight silver tables and five
-gold marts, each written to a new location and then switched to.
+gold marts, written to new locations and then switched to all at once.
 
 Silver tables are written first and the marts read them back from storage,
 so the history replay runs once per table and each mart starts from a
-short lineage.  If any table fails, the run fails as a whole after the
-others are written; every table keeps its previous version readable.
+short lineage.  If any table fails, the run fails as a whole and every
+table, silver ones included, keeps its previous version.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from shoplake import specs as S
 from shoplake.plans import gold as G
 from shoplake.plans.reports import quarantined_rows
 from shoplake.plans.silver import build_history, build_snapshot
-from shoplake.plans.store import publish, read_published
+from shoplake.plans.store import switch, write_version
 from shoplake.sources.tables import read_landing, with_batch
 
 SILVER = ["silver_customers", "silver_orders", "silver_order_items", "silver_product_suppliers",
@@ -64,33 +64,28 @@ def refresh(spark: SparkSession, data_dir: str, warehouse: str, *, as_of: str =
             run_at: dt.datetime | None = None) -> DataFrame:
     """Runs the whole refresh and returns (table_name, row_count) per written table."""
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    written: list[tuple[str, int]] = []
+    written: dict[str, tuple[str, int]] = {}
     failed: list[str] = []
 
     def put(name: str, df: DataFrame) -> None:
         try:
-            _, rows = publish(df, warehouse, name, written_at=run_at)
-            written.append((name, rows))
+            written[name] = write_version(df, warehouse, name, written_at=run_at)
         except Exception as exc:
             failed.append(f"{name}: {str(exc).splitlines()[0][:300]}")
 
     for name, df in silver_frames(spark, data_dir).items():
         put(name, df)
-    stored = {}
-    for name in SILVER:
-        try:
-            stored[name] = read_published(spark, warehouse, name)
-        except FileNotFoundError:
-            failed.append(f"{name}: not available")
     if not failed:
+        stored = {name: spark.read.parquet(written[name][0]) for name in SILVER}
         for name in FLAGGED:
             put(f"quarantine_{name.removeprefix('silver_')}", quarantined_rows(stored[name]))
         for name, df in gold_frames(stored, as_of).items():
             put(name, df)
     if failed:
         raise RuntimeError("refresh failed: " + "; ".join(failed))
-    keep = set(SILVER + GOLD)
-    return spark.createDataFrame([w for w in written if w[0] in keep], "table_name string, row_count bigint")
+    switch(spark, warehouse, written, written_at=run_at)
+    return spark.createDataFrame([(name, written[name][1]) for name in SILVER + GOLD],
+                                 "table_name string, row_count bigint")
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
