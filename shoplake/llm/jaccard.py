@@ -8,13 +8,15 @@ and the pairs that are left are decided by intersecting the sorted arrays.
 
 Blocks come from signatures of small parts of a set.  Two sets of the wanted
 similarity differ in so few n-grams that all of their parts differ less than
-once in ten million pairs.
+once in ten million pairs.  Very small sets have a signature for everything
+that a similar set may share with them, which misses none.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from shoplake.llm.common import text_of
 from shoplake.operators.graph import connected_components
 from shoplake.session import scratch_path
 
-FIRST_BAND = 7          # sets below this many n-grams are only equal or next to the first band
+FIRST_BAND = 7          # smaller sets meet by what they may share with each other
 BITMAP_BITS = 4096
 REMEMBERED_WORDS = 400_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -69,10 +71,20 @@ def parts_needed(similarity: float, missed: float = 1e-8) -> int:
     return math.ceil(math.log(missed) / math.log(1 - equal))
 
 
+def shared_signatures(grams: np.ndarray, similarity: float) -> np.ndarray:
+    """Signatures of all subsets that a similar set may have in common with this one."""
+    least = max(1, math.ceil(similarity * len(grams) - 1e-9))
+    mixed = mix(grams ^ ODD)
+    sums = [mixed[list(kept)].sum(dtype=np.uint64) for n in range(least, len(grams) + 1) for kept in combinations(range(len(grams)), n)]
+    return mix(np.array(sums, dtype=np.uint64) * ODD - np.uint64(1))
+
+
 def part_signatures(grams: np.ndarray, similarity: float, wanted_parts: int) -> np.ndarray:
     """Signatures by which similar sets meet: those of the set's own size band
     and, near its upper end, of the next one."""
     size, out = len(grams), []
+    if 0 < size < FIRST_BAND:
+        out.append(shared_signatures(grams, similarity))
     band = int(np.log2(size / FIRST_BAND)) if size >= FIRST_BAND else -1
     for b in (band, band + 1):
         if b < 0 or size < similarity * FIRST_BAND * 2**b:
