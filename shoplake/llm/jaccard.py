@@ -141,49 +141,60 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def links(ids: list[int], sets: list[np.ndarray], cells: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a task, without those that lead
-    to sets already connected.  ``cells`` tells two tiles apart; pairs within
-    one of them belong to that tile's own task."""
+def links(ids: list[int], sets: list[np.ndarray], cells: np.ndarray, copies: np.ndarray, percent: int) -> list[tuple[int, int, int]]:
+    """For each set of a task that is similar to others there: its id, the id
+    that stands for all sets connected with it, and its number of links, where
+    a set counts as often as it has ``copies``.  ``cells`` tells two tiles
+    apart; pairs within one of them belong to that tile's own task."""
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     maps = bitmaps(sets)
-    group = np.arange(len(sets))
+    held = np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+    # N-grams by number, so that a table of marks tells which ones a set has.
+    names, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(numbers.astype(np.int32), np.cumsum(sizes)[:-1])
+    marks = np.zeros(len(names), dtype=bool)
+    group, count = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
     one_tile = not cells.any()
-    found = []
     for i in range(len(sets)):
         later = np.arange(i + 1, len(sets))
-        later = later[(group[later] != group[i]) & (one_tile | (cells[later] != cells[i]))]
+        later = later[one_tile | (cells[later] != cells[i])]
         later = later[100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i])]
         if not len(later):
             continue
         # Each bit that only one set has stands for an n-gram the other lacks.
-        common = maps[later] & maps[i]
-        bits = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-        most = np.minimum(sizes[i] - (np.bitwise_count(maps[i]).sum(dtype=np.int64) - bits),
-                          sizes[later] - (np.bitwise_count(maps[later]).sum(axis=1, dtype=np.int64) - bits))
-        for j in later[(100 + percent) * most >= percent * (sizes[i] + sizes[later])].tolist():
-            if group[i] != group[j]:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if (100 + percent) * both >= percent * (sizes[i] + sizes[j]):
-                    found.append((ids[i], ids[j]))
-                    group[group == group[j]] = group[i]
-    return found
+        bits = np.bitwise_count(maps[later] & maps[i]).sum(axis=1, dtype=np.int64)
+        most = np.minimum(sizes[i] - (held[i] - bits), sizes[later] - (held[later] - bits))
+        later = later[(100 + percent) * most >= percent * (sizes[i] + sizes[later])]
+        if not len(later):
+            continue
+        marks[numbered[i]] = True
+        both = np.array([np.count_nonzero(marks[numbered[j]]) for j in later.tolist()], dtype=np.int64)
+        marks[numbered[i]] = False
+        linked = later[(100 + percent) * both >= percent * (sizes[i] + sizes[later])]
+        if len(linked):
+            count[i] += copies[linked].sum()
+            count[linked] += copies[i]
+            joined = np.unique(group[linked])
+            if len(joined) > 1 or joined[0] != group[i]:
+                group[np.isin(group, joined)] = group[i]
+    return [(ids[i], ids[group[i]], int(count[i])) for i in np.flatnonzero(count).tolist()]
 
 
 def similar_groups(docs: DataFrame, percent: int = 85, n: int = 4, doc_id: str = "doc_id", text: str = "text",
                    tile_sets: int = 1_000) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
-    Columns: doc_id, n_shingles and component_id, the smallest doc_id that
-    links lead to.  A text without words is linked with nothing.  Equal sets
-    are compared once, for the smallest of their ids.
+    Columns: doc_id, n_shingles, component_id, the smallest doc_id that links
+    lead to, and n_links, the number of other documents that are this similar.
+    A text without words is linked with nothing.  Equal sets are compared
+    once, for the smallest of their ids.
     """
     spark, similarity = docs.sparkSession, percent / 100
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     stored = scratch_path(spark, "sketches")
     sketches(rows, n, similarity).write.parquet(stored)
     sketch = spark.read.parquet(stored)
-    first = sketch.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    first = sketch.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
     parts = (sketch.where(F.size("parts") > 0).join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
              .select("doc_id", "n_shingles", F.explode("parts").alias("part")))
@@ -193,21 +204,28 @@ def similar_groups(docs: DataFrame, percent: int = 85, n: int = 4, doc_id: str =
 
     found = scratch_path(spark, "links")
     tiled = tiles(blocks.join(sketch.select("doc_id", "n_shingles"), "doc_id"), similarity, tile_sets)
-    sets = shingle_bytes(rows.join(tiled, "doc_id").select("doc_id", "text", "block", "tasks"), n)
+    copied = first.where("copies > 1").select(F.col("first_id").alias("doc_id"), "copies")
+    tiled = tiled.join(copied, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    sets = shingle_bytes(rows.join(tiled, "doc_id").select("doc_id", "text", "block", "tasks", "copies"), n)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         grams = [np.frombuffer(g, dtype=np.uint64) for g in table["grams"].to_pylist()]
-        got = links(table["doc_id"].to_pylist(), grams, table["place"].to_numpy(), percent)
-        return pa.table({"src": pa.array([a for a, _ in got], pa.int64()), "dst": pa.array([b for _, b in got], pa.int64())})
-
-    (sets.select("doc_id", "grams", "block", F.explode("tasks").alias("task"))
-     .select("doc_id", "grams", "block", "task.first", "task.second", "task.place")
-     .groupBy("block", "first", "second").applyInArrow(compare, "src long, dst long").write.parquet(found))
-    groups = connected_components(spark.read.parquet(found)).select(F.col("node").alias("first_id"), "component")
-    named = first.join(groups, "first_id", "left").select("set_key", F.coalesce("component", "first_id").alias("component_id"))
+        got = links(table["doc_id"].to_pylist(), grams, table["place"].to_numpy(), table["copies"].to_numpy(), percent)
+        return pa.table({name: pa.array([row[k] for row in got], pa.int64()) for k, name in enumerate(("src", "dst", "links"))})
+
+    (sets.select("doc_id", "grams", "block", "copies", F.explode("tasks").alias("task"))
+     .select("doc_id", "grams", "block", "copies", "task.first", "task.second", "task.place")
+     .groupBy("block", "first", "second").applyInArrow(compare, "src long, dst long, links long").write.parquet(found))
+    linked = spark.read.parquet(found)
+    groups = connected_components(linked.where("src != dst").select("src", "dst")).select(F.col("node").alias("first_id"), "component")
+    counts = linked.groupBy(F.col("src").alias("first_id")).agg(F.sum("links").alias("links"))
+    named = (first.join(groups, "first_id", "left").join(counts, "first_id", "left")
+             .select("set_key", F.coalesce("component", "first_id").alias("component_id"),
+                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return (sketch.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def tiles(members: DataFrame, similarity: float, tile_sets: int) -> DataFrame:
