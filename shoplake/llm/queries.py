@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, contamination, html_text, jaccard, licenses, neighbours, repeats, secrets, toxicity
+from shoplake.llm import (byte_bpe, contamination, html_text, jaccard, licenses, mixing, neighbours, repeats, resampling, secrets,
+                          spelling, toxicity)
 from shoplake.llm.common import read
 
 TOXIC_FROM = 0.7
@@ -74,3 +75,19 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read(spark, sf_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark, and the twentieth drawn by it."""
+    return resampling.resample(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that every document gives to a mix whose sources weigh 5, 2, 1 and so on."""
+    mixed = mixing.mix(read(spark, sf_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def spelling_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of the documents with the common word that each is a variant of."""
+    return spelling.spelling_variants(read(spark, sf_dir, "documents"))
