@@ -44,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, in place of its text."""
-    return byte_bpe.encode(docs, os.environ["TOKENIZER_DIR"], offsets=False).drop("text")
+    return byte_bpe.encode(docs, os.environ["TOKENIZER_DIR"], offsets=False, keep_text=False)
 
 
 STAGES = [

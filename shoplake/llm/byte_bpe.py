@@ -25,7 +25,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # How the vocabulary's texts were split before merges were learned.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces whose tokens a worker remembers before it starts anew.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -67,12 +67,16 @@ class ByteBpe:
             self.bytes_of[i] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
         self.length_of = np.array([len(b) for b in self.bytes_of], dtype=np.int64)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known = PieceTokens(self.library.model, to_byte)
+        self.to_byte = to_byte
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = PieceTokens(self.library.model, self.to_byte)
 
     def packed_ids(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
+            self.forget()
         return b"".join(map(self.known.__getitem__, self.split(text)))
 
     def decode(self, packed: bytes) -> bytes:
@@ -88,16 +92,24 @@ class ByteBpe:
         return character[starts], character[ends - 1] + 1
 
 
-@lru_cache(maxsize=2)
-def vocabulary(folder: str) -> ByteBpe:
+@lru_cache(maxsize=1)
+def loaded(folder: str) -> ByteBpe:
     return ByteBpe(folder)
 
 
-def encode(docs: DataFrame, tokenizer_dir: str, text: str = "text", offsets: bool = True) -> DataFrame:
+def vocabulary(folder: str) -> ByteBpe:
+    """The vocabulary, loaded once per worker, for a new task."""
+    bpe = loaded(folder)
+    bpe.forget()
+    return bpe
+
+
+def encode(docs: DataFrame, tokenizer_dir: str, text: str = "text", offsets: bool = True, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``token_ids`` and, if asked for, ``token_starts`` and
     ``token_ends`` in characters.
 
     A null or empty text has no tokens.  Columns of these names are replaced.
+    Without ``keep_text``, texts stay in the worker.
     """
     names = ["token_ids", "token_starts", "token_ends"][:3 if offsets else 1]
     docs = docs.drop(*names)
@@ -118,7 +130,8 @@ def encode(docs: DataFrame, tokenizer_dir: str, text: str = "text", offsets: boo
 
         return compute
 
-    return append_columns(docs, [T.StructField(n, T.ArrayType(T.IntegerType())) for n in names], start)
+    return append_columns(docs, [T.StructField(n, T.ArrayType(T.IntegerType())) for n in names], start,
+                          without=() if keep_text else (text,))
 
 
 def decode(tokens: DataFrame, tokenizer_dir: str, ids: str = "token_ids") -> DataFrame:
@@ -162,4 +175,4 @@ def round_trip(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
               T.StructField("decoded_sha256", T.StringType())]
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return append_columns(rows, fields, start).drop("text")
+    return append_columns(rows, fields, start, without=("text",))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import text_of
+from shoplake.llm.common import release_memory, text_of
 
 WORD = re.compile(r"\w+").findall
 FIELDS = "doc_id long, item_id long, first_word int, n_words int, similarity double"
@@ -142,15 +142,17 @@ class ItemIndex:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
-                 radius: int = 15, block_items: int = 2_000, doc_id: str = "doc_id", text: str = "text",
+                 radius: int = 19, block_items: int = 2_000, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and item whose passage it holds.
 
     Columns: doc_id, item_id, first_word and n_words of the best window and
     its similarity.  Words are compared in lower case without punctuation;
     items shorter than a shingle count as one.  Null and empty texts hold and
-    match nothing.  Items are sent to the tasks in blocks of about
-    ``block_items``, with one pass over the documents for each block.
+    match nothing.  Fingerprints of 64 bits differ by more than ``radius`` in
+    about one of a thousand passages at the threshold, which are missed.  Items
+    are sent to the tasks in blocks of about ``block_items``, with one pass
+    over the documents for each block.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = None
@@ -178,12 +180,14 @@ def search_for(items: list[tuple[int, str]], shingle_words: int, threshold: floa
             hits = [(d, *hit) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                     for hit in (index.find(t) if t and index.ids else ())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*hits) if hits else [[]] * 5, kinds)], names=names)
+        del index
+        release_memory()
 
     return search
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
-                         radius: int = 15, block_items: int = 2_000, text: str = "text",
+                         radius: int = 19, block_items: int = 2_000, text: str = "text",
                          item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` less those that hold a passage of any item, with their columns
     as they are.  Rows are judged where they lie, so nothing is shuffled."""
@@ -194,6 +198,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float
             index = ItemIndex(items, shingle_words, threshold, radius)
             for batch in batches:
                 yield batch.filter(pa.array([not (t and index.ids and index.find(t)) for t in batch.column(at).to_pylist()], pa.bool_()))
+            del index
+            release_memory()
         return run
 
     for items in item_blocks(benchmark, block_items, item_id, item_text):

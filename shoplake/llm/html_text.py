@@ -176,7 +176,7 @@ def fit_weights(pages: DataFrame, html_column: str = "html", page_id: str = "pag
 
     share = min(1.0, sample_pages / max(1, pages.count()))
     one_article = F.length(html_column) - F.length(F.replace(F.lower(html_column), F.lit("<article"), F.lit(""))) == len("<article")
-    labelled = (pages.where(F.pmod(F.xxhash64(page_id), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = (pages.where(F.pmod(F.xxhash64(page_id), F.lit(1 << 62)) < int(share * (1 << 62)))
                 .where(one_article).select(html_column))
     counts = (labelled.mapInArrow(count, "event string, inside long, outside long")
               .groupBy("event").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))

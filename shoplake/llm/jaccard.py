@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import text_of
+from shoplake.llm.common import release_memory, text_of
 from shoplake.operators.graph import connected_components
 from shoplake.session import scratch_path
 
@@ -115,6 +115,8 @@ def sketches(docs: DataFrame, n: int, similarity: float) -> DataFrame:
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                  pa.array([part_signatures(s, similarity, wanted).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_key", "parts"])
+        del hashes
+        release_memory()
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, parts array<long>")
 
@@ -128,6 +130,8 @@ def shingle_bytes(docs: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             grams = pa.array([shingle_set(t, n, hashes).tobytes() for t in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), grams, *batch.columns[2:]], names=names)
+        del hashes
+        release_memory()
 
     from pyspark.sql.types import BinaryType, StructField, StructType
     fields = docs.schema.fields

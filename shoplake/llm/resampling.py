@@ -31,6 +31,35 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BUCKETS = 10_000
 LONGEST = 3
 SLICE_BYTES = 4 << 20
+TABLE_BYTES = 64
+
+
+def zero_byte_tables() -> np.ndarray:
+    """[n, k, v]: what a CRC-32 of byte v at place k becomes when n zero bytes follow.
+
+    A checksum is linear, so the checksum of two joined strings is that of the
+    first, moved on by the length of the second, xor that of the second.
+    """
+    step = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        step = np.where(step & 1, (step >> 1) ^ np.uint32(0xEDB88320), step >> 1)
+    tables = np.empty((TABLE_BYTES, 4, 256), dtype=np.uint32)
+    tables[0] = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], dtype=np.uint32)
+    for n in range(1, TABLE_BYTES):
+        tables[n] = (tables[n - 1] >> 8) ^ step[tables[n - 1] & 0xFF]
+    return tables
+
+
+def joined_hashes(first: np.ndarray, second: np.ndarray, length: np.ndarray, spelled: list[bytes], which: np.ndarray) -> np.ndarray:
+    """Checksums of strings joined from one with checksum ``first`` and one of
+    ``length`` bytes with checksum ``second``, spelled in ``spelled[which]``."""
+    n = np.minimum(length, TABLE_BYTES - 1)
+    out = second.copy()
+    for k in range(4):
+        out ^= MOVED[n, k, (first >> np.uint32(8 * k)) & np.uint32(0xFF)]
+    for i in np.flatnonzero(length >= TABLE_BYTES).tolist():  # very long words, one by one
+        out[i] = zlib.crc32(spelled[which[i]], int(first[i]))
+    return out
 
 
 def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,9 +73,12 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     word = words.indices.to_numpy().astype(np.int64)
     spelled = [w.encode() for w in words.dictionary.to_pylist()]
     further = [b" " + w for w in spelled]
-    hashes, first, gram = [zlib.crc32(w) for w in spelled], np.arange(len(word)), word
+    behind, length = np.array([zlib.crc32(w) for w in further], dtype=np.uint32), np.array([len(w) for w in further], dtype=np.int64)
+    hashes, first, gram = np.array([zlib.crc32(w) for w in spelled], dtype=np.uint32), np.arange(len(word)), word
     for width in range(1, LONGEST + 1):
-        yield text[first], (np.array(hashes, dtype=np.int64) % BUCKETS)[gram]
+        yield text[first], (hashes % BUCKETS).astype(np.int64)[gram]
+        if width == LONGEST:
+            return
         # An n-gram and the word behind it, both by number, make the next longer one.
         more = first + width < len(word)
         first, gram = first[more], gram[more]
@@ -55,7 +87,10 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         pairs = pa.array(gram * max(1, len(spelled)) + word[first + width]).dictionary_encode()
         gram = pairs.indices.to_numpy()
         start, end = np.divmod(pairs.dictionary.to_numpy(), max(1, len(spelled)))
-        hashes = [zlib.crc32(further[e], hashes[s]) for s, e in zip(start.tolist(), end.tolist())]
+        hashes = joined_hashes(hashes[start], behind[end], length[end], further, end)
+
+
+MOVED = zero_byte_tables()
 
 
 def bucket_counts(texts: DataFrame, text: str = "text") -> DataFrame:

@@ -55,27 +55,27 @@ class WordScores(dict):
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments as (first, end, sum), in order.
 
-    Candidates are kept with the cumulative sums at both ends; a new one
-    swallows earlier ones that begin lower and end lower, which visits each
-    candidate once.
+    Candidates are kept with the cumulative sums at both ends and a link to the
+    last earlier one that begins lower.  A new candidate swallows those behind
+    the one it links to while that ends lower than itself.  Links skip what lies
+    between, so the time grows in proportion to the scores.
     """
     ups = np.flatnonzero(scores > 0)
     if not len(ups):
         return []
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for i in ups.tolist():
         first, low, high = i, float(sums[i]), float(sums[i + 1])
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= high:
-                break
-            first, low = found[j][0], found[j][2]
+        j = len(found) - 1
+        while j >= 0 and found[j][2] >= low:
+            j = found[j][4]
+        while j >= 0 and found[j][3] < high:
+            first, _, low, _, link = found[j]
             del found[j:]
-        found.append((first, i + 1, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            j = link
+        found.append((first, i + 1, low, high, j))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class ToxicityModel:
         """The strongest of the sums of the best 1, 2, ... segments, each less
         what a clean text of that length reaches by chance."""
         best, total = 0.0, 0.0
-        for rank, s in enumerate(sorted((s for _, _, s in found), reverse=True)[:50], 1):
+        for rank, s in enumerate(sorted((s for _, _, s in found), reverse=True), 1):
             total += self.rate * s - math.log(words / rank + 1)
             best = max(best, total)
         return min(best, MOST_EVIDENCE)
@@ -256,5 +256,5 @@ def training_rows(docs: DataFrame, labels: DataFrame, chosen: Column, most_rows:
     """
     named = labels.where(chosen & F.col(label).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(label).alias("toxic"))
     share = min(1.0, most_rows / max(1, named.count()))
-    sample = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) < int(share * (1 << 62)))
     return docs.select(F.col(doc_id).alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
