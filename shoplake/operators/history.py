@@ -26,6 +26,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.columns import batch_run_ts
 
@@ -68,17 +69,21 @@ def replay_history(df: DataFrame, keys: list[str], cols: list[str], tracked: lis
                    batch_col: str = "batch_date", run_hour: int = 6) -> DataFrame:
     """History of every landed batch, applied in ascending ``batch_col`` order.
 
-    ``df`` holds the landed rows with ``cols`` and a date column ``batch_col``;
-    the run time of a batch is ``run_hour``:00 UTC on its date.  Returns
-    ``cols`` + effective_start_date, effective_end_date, is_active.
+    ``df`` holds the landed rows with ``cols`` and ``batch_col``: either the
+    date of the batch, which runs at ``run_hour``:00 UTC that day, or its run
+    time itself.  Returns ``cols`` + effective_start_date, effective_end_date,
+    is_active.
     """
     vals = [c for c in cols if c not in keys]
     nk = _null_key(keys)
+    timed = isinstance(df.schema[batch_col].dataType, T.TimestampType)
+    run = F.col(batch_col) if timed else batch_run_ts(F.col(batch_col), run_hour)
+
     def count(rows: DataFrame) -> DataFrame:
         counted = rows.groupBy(*cols, batch_col).agg(F.count(F.lit(1)).alias("_m"))
         if dedup:
             counted = counted.withColumn("_m", F.lit(1).cast("long"))
-        return counted.withColumn("_r", batch_run_ts(F.col(batch_col), run_hour))
+        return counted.withColumn("_r", run)
 
     # Copies are rare, so rows are dealt out by key once and all later steps stay there.
     counted = count(df.where(~nk).repartition(*[F.col(k) for k in keys]))
@@ -163,15 +168,15 @@ def expand_multiplicity(df: DataFrame, col: str = "_m") -> DataFrame:
             .drop("_i", col))
 
 
-def scd2_merge(current: DataFrame, batch: DataFrame, keys: list[str], tracked: list[str],
-               run_ts: Column, *, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Apply one reduced batch to the current rows.
+def scd2_changes(current: DataFrame, batch: DataFrame, keys: list[str], tracked: list[str],
+                 run_ts: Column, *, null_safe: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What one reduced batch does to the current rows.
 
-    ``current`` holds the active rows (source columns + effective_start_date);
-    ``batch`` the applying rows (source columns).  Returns ``(closed,
-    new_current)``: ``closed`` are the rows this batch ends, with their end
-    date and ``is_active`` false; ``new_current`` are the kept and inserted
-    rows (source columns + effective_start_date).  Keys never match when NULL.
+    ``current`` holds active rows (source columns + effective_start_date) of at
+    least the batch's keys; ``batch`` the applying rows (source columns).
+    Returns ``(closed, remaining, added)``: the rows this batch ends, with their
+    end date and ``is_active`` false; the current rows it leaves; and the rows
+    it inserts.  Keys never match when NULL.
     """
     cols = [c for c in batch.columns]
     t, s = current.alias("t"), batch.alias("s")
@@ -179,13 +184,20 @@ def scd2_merge(current: DataFrame, batch: DataFrame, keys: list[str], tracked: l
     hit = key_eq & _changed(F.struct(*[F.col(f"t.{c}").alias(c) for c in tracked]),
                             F.struct(*[F.col(f"s.{c}").alias(c) for c in tracked]), tracked, null_safe)
     closing = t.join(s, hit, "left_semi")
-    remaining = t.join(s, hit, "left_anti")
+    remaining = t.join(s, hit, "left_anti").select(*cols, START)
     r = remaining.select(*keys).alias("k")
     key_eq2 = reduce(lambda a, b: a & b, [F.col(f"k.{k}") == F.col(f"s.{k}") for k in keys])
     added = (s.join(r, key_eq2, "left_anti")
              .select(*[F.col(f"s.{c}").alias(c) for c in cols], run_ts.alias(START)))
-    closed = closing.select(*cols, START, run_ts.alias(END), F.lit(False).alias(ACTIVE))
-    return closed, remaining.select(*cols, START).unionByName(added)
+    return closing.select(*cols, START, run_ts.alias(END), F.lit(False).alias(ACTIVE)), remaining, added
+
+
+def scd2_merge(current: DataFrame, batch: DataFrame, keys: list[str], tracked: list[str],
+               run_ts: Column, *, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(closed, new_current)`` after one reduced batch: the rows it ends, and
+    the kept and inserted rows (source columns + effective_start_date)."""
+    closed, remaining, added = scd2_changes(current, batch, keys, tracked, run_ts, null_safe=null_safe)
+    return closed, remaining.unionByName(added)
 
 
 def open_rows(current: DataFrame) -> DataFrame:

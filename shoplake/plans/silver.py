@@ -21,16 +21,20 @@ def history_input(spark: SparkSession, data_dir: str, spec: S.TableSpec) -> Data
     return with_batch(read_landing(spark, data_dir, spec), spec)
 
 
+def silver_form(history: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """A history as its silver table: with a quarantine flag if the table has required columns."""
+    if not spec.required:
+        return history.select(*spec.columns, *HISTORY_COLS)
+    return history.select(*spec.columns, missing_any(spec.required).alias("is_quarantined"), *HISTORY_COLS)
+
+
 def build_history(landed: DataFrame, spec: S.TableSpec, *, null_safe: bool = False) -> DataFrame:
     """Type-2 history of ``spec`` over landed rows carrying ``batch_date``."""
     hist = replay_history(landed, list(spec.keys), spec.columns, list(spec.tracked),
                           dedup=spec.dedup,
                           latest_col=spec.change_col if spec.latest_per_key else None,
                           null_safe=null_safe)
-    if spec.required:
-        hist = hist.withColumn("is_quarantined", missing_any(spec.required))
-        return hist.select(*spec.columns, "is_quarantined", *HISTORY_COLS)
-    return hist
+    return silver_form(hist, spec)
 
 
 def silver_history(spark: SparkSession, data_dir: str, spec: S.TableSpec, *,

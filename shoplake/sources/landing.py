@@ -4,21 +4,25 @@ Layout under a landing root (any file system Spark can reach)::
 
     <targetpath>/<table>_DDMMYYYY.json/run_id=<run>/part-*.json   one batch attempt
     <snapshot root>/load_date=YYYY-MM-DD/run=<id>/part-*.parquet review snapshots
-    <archive root>/<table>/year=/month=/day=/batch=/part-*.txt    archived batches
+    <archive root>/<table>/year=/month=/day=/batch=/attempt=/run=/part-*.txt   archived attempts
 
 Batches are written by executors, never collected.  A batch attempt becomes
 visible only when its audit row is appended (the commit); an attempt of a
 run that stopped before auditing stays invisible and the rerun lands a new
 attempt.  Review snapshots work the same way: each write is a new run
-folder, and the snapshot log makes the newest run of a day the snapshot.  Archiving copies a batch into the dated archive and appends it to
-the archive log; readers of the landing zone skip logged batches.  Nothing
-is deleted here: physical clean-up of superseded attempts and archived
-batches is left to the storage's retention rules.
+folder, and the snapshot log makes the newest run of a day the snapshot.
+
+Archiving works attempt by attempt, so a second extract of a day stays in
+landing until it has been applied too.  It copies an attempt into the dated
+archive and then appends it to the archive log; readers of the landing zone
+skip logged attempts.  Nothing is deleted here: physical clean-up of superseded
+and archived attempts is left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,8 @@ from shoplake.specs import TableSpec
 ARCHIVE_LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("file_name", T.StringType()),
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()), T.StructField("row_count", T.LongType()),
+    T.StructField("day", T.IntegerType()), T.StructField("attempt", T.StringType()),
+    T.StructField("row_count", T.LongType()), T.StructField("run", T.StringType()),
     T.StructField("archived_at", T.TimestampType())])
 
 
@@ -39,18 +44,21 @@ def batch_name(table: str, run_date: dt.date) -> str:
     return f"{table}_{run_date:%d%m%Y}.json"
 
 
-def to_wire(df: DataFrame) -> DataFrame:
-    """Timestamps as epoch milliseconds (truncated), other columns unchanged."""
+def to_wire(df: DataFrame, exact_times: bool = False) -> DataFrame:
+    """Timestamps as epoch milliseconds (truncated), or as ISO text in
+    microseconds with ``exact_times``; other columns unchanged."""
     out = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            out.append(F.unix_millis(F.col(f.name).cast("timestamp")).alias(f.name))
+            time = F.col(f.name).cast("timestamp")
+            out.append((F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if exact_times else F.unix_millis(time)).alias(f.name))
         else:
             out.append(F.col(f.name))
     return df.select(*out)
 
 
-def write_json_batch(df: DataFrame, path: str, watermark_col: str | None = None) -> tuple[int, object]:
+def write_json_batch(df: DataFrame, path: str, watermark_col: str | None = None,
+                     exact_times: bool = False) -> tuple[int, object]:
     """Writes a batch as JSON lines (every field present, NULL as null) and
     returns (rows written, greatest ``watermark_col``) measured during the
     write, so the source is read once."""
@@ -59,7 +67,7 @@ def write_json_batch(df: DataFrame, path: str, watermark_col: str | None = None)
         aggs.append(F.max(F.col(watermark_col)).alias("high"))
     obs = Observation("landing_batch")
     observed = df.observe(obs, *aggs)
-    (to_wire(observed).write.mode("errorifexists").option("ignoreNullFields", False)
+    (to_wire(observed, exact_times).write.mode("errorifexists").option("ignoreNullFields", False)
      .option("compression", "none").json(path))
     m = obs.get
     return int(m.get("rows", 0)), m.get("high")
@@ -74,7 +82,7 @@ def wire_schema(spec: TableSpec) -> T.StructType:
 def _typed(col: str, dtype: T.DataType):
     c = F.col(col)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.timestamp_millis(c.cast("long")).alias(col)
+        return F.when(c.rlike("^-?[0-9]+$"), F.timestamp_millis(c.cast("long"))).otherwise(c.cast("timestamp")).alias(col)
     if isinstance(dtype, T.LongType):
         return c.cast("long").alias(col)
     if isinstance(dtype, T.DecimalType):  # a cast would round digits away
@@ -99,7 +107,7 @@ def read_json_batches(spark: SparkSession, paths: list[str] | str, spec: TableSp
 
 
 def typed_batch(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Landed rows with the declared types (timestamps from epoch ms)."""
+    """Landed rows with the declared types (timestamps from epoch milliseconds or ISO text)."""
     return raw.select(*[_typed(f.name, f.dataType) for f in spec.schema.fields], "source_file")
 
 
@@ -126,7 +134,6 @@ def write_snapshot(df: DataFrame, root: str, load_date: dt.date,
     records it in the snapshot log.  A rerun on the same day writes a new
     run folder that replaces the earlier one for readers; other days are
     untouched and nothing is deleted."""
-    import uuid
     spark = df.sparkSession
     written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = f"{written_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -208,64 +215,72 @@ def read_archive_log(spark: SparkSession, archive_root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_LOG_SCHEMA).parquet(log)
 
 
+def attempt_name(path: str) -> str:
+    """``<file>/run_id=<run>`` of an attempt's folder, which names it in every log."""
+    return "/".join(path.rstrip("/").split("/")[-2:])
+
+
+def archived_attempts(spark: SparkSession, archive_root: str | None) -> set[str]:
+    """Names of all archived attempts."""
+    if not archive_root:
+        return set()
+    return {f"{r[0]}/{r[1]}" for r in read_archive_log(spark, archive_root).select("file_name", "attempt").collect()}
+
+
 def archive_batches(spark: SparkSession, table_dir: str, archive_root: str, batch_dirs: list[str],
                     archived_at: dt.datetime, attempts: list[str] | None = None) -> DataFrame:
-    """Copies the given landing batches into the archive, partitioned by
-    year, month and day (from the DDMMYYYY in the name), batch and archive
-    run, then appends them to the archive log.  Returns the log rows added
-    (one per batch).  Batches already in the log are skipped, and a retried
-    run writes under its own ``run=`` folder, so rows are never doubled;
-    ``read_archive`` returns only logged copies.
-
-    Names not ending in ``.json`` are neither archived nor listed.  With
-    ``attempts``, only those folders of the batches are copied.
+    """Copies batches of one table into the archive, partitioned by year, month
+    and day (from the DDMMYYYY in the name), batch and attempt, then appends
+    one row per attempt to the archive log and returns these rows.
+
+    With ``attempts``, only those folders of the batches are taken.  Attempts in
+    the log are skipped, and a retried run writes under its own ``run=`` folder,
+    so rows are never doubled; ``read_archive`` returns only logged copies.
+    Names not ending in ``.json`` are neither archived nor listed.
     """
-    done = {r[0] for r in read_archive_log(spark, archive_root).select("file_name").collect()}
-    names = [n for n in batch_dirs if n.endswith(".json") and batch_date_of(n) and n not in done]
-    if not names:
+    names = [n for n in batch_dirs if n.endswith(".json") and batch_date_of(n)]
+    if attempts is None:
+        attempts = [f"{table_dir.rstrip('/')}/{n}/{a}" for n in names for a in list_names(spark, f"{table_dir.rstrip('/')}/{n}")]
+    done = archived_attempts(spark, archive_root)
+    paths = {attempt_name(a): a for a in attempts if a.split("/")[-2] in names and attempt_name(a) not in done}
+    if not paths:
         return spark.createDataFrame([], ARCHIVE_LOG_SCHEMA)
-    run = f"{archived_at:%Y%m%d%H%M%S}"
-    paths = [f"{table_dir.rstrip('/')}/{n}" for n in names]
-    if attempts is not None:
-        paths = [a for a in attempts if a.rsplit("/", 1)[0] in paths]
-    text = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(paths)
-            .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"),
-                                                  r"/([^/]+\.json)/(?:[^/]+/)*[^/]+$", 1)))
+    run = f"{archived_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = lambda i: F.element_at(F.split(F.col("_metadata.file_path"), "/"), i)
+    text = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(list(paths.values()))
+            .select("value", folder(-3).alias("batch"), folder(-2).alias("attempt"), F.lit(run).alias("run")))
     digits = F.regexp_extract("batch", BATCH_FILE_PATTERN, 2)
-    dated = text.select("value", "batch", F.lit(run).alias("run"),
-                        F.substring(digits, 5, 4).cast("int").alias("year"),
-                        F.substring(digits, 3, 2).cast("int").alias("month"),
-                        F.substring(digits, 1, 2).cast("int").alias("day"))
-    table = names[0].rsplit("_", 1)[0]
-    target = f"{archive_root.rstrip('/')}/{table}"
-    dated.write.mode("append").partitionBy("year", "month", "day", "batch", "run").text(target)
-    # Per-batch counts come from the written archive, so the log matches it.
-    written = (spark.read.text(target).where(F.col("batch").isin(names) & (F.col("run") == run))
-               .groupBy("batch", "year", "month", "day").agg(F.count(F.lit(1)).alias("row_count")))
-    rows = written.select(F.regexp_extract("batch", BATCH_FILE_PATTERN, 1).alias("table_name"),
-                          F.col("batch").alias("file_name"), F.col("year").cast("int"),
-                          F.col("month").cast("int"), F.col("day").cast("int"),
-                          F.col("row_count").cast("long"), F.lit(archived_at).cast("timestamp").alias("archived_at"))
-    log = f"{archive_root.rstrip('/')}/_archive_log"
-    rows.write.mode("append").parquet(log)
-    return spark.read.schema(ARCHIVE_LOG_SCHEMA).parquet(log).where(
-        F.col("file_name").isin(names) & (F.col("archived_at") == F.lit(archived_at).cast("timestamp")))
+    dated = text.select("value", F.substring(digits, 5, 4).cast("int").alias("year"), F.substring(digits, 3, 2).cast("int").alias("month"),
+                        F.substring(digits, 1, 2).cast("int").alias("day"), "batch", "attempt", "run")
+    target = f"{archive_root.rstrip('/')}/{names[0].rsplit('_', 1)[0]}"
+    dated.write.mode("append").partitionBy("year", "month", "day", "batch", "attempt", "run").text(target)
+    # Counts come from the written archive, so the log matches it; an empty attempt left no file.
+    counts = {}
+    if path_exists(spark, target) and list_names(spark, target) not in ([], ["_SUCCESS"]):
+        counts = {f"{b}/{a}": n for b, a, n in spark.read.text(target).where(F.col("run") == run)
+                  .groupBy("batch", "attempt").agg(F.count(F.lit(1))).collect()}
+    rows = []
+    for name in sorted(paths):
+        file, attempt = name.split("/")
+        d = batch_date_of(file)
+        rows.append((file.rsplit("_", 1)[0], file, d.year, d.month, d.day, attempt, counts.get(name, 0), run, archived_at))
+    log = spark.createDataFrame(rows, ARCHIVE_LOG_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{archive_root.rstrip('/')}/_archive_log")
+    return log
 
 
 def read_archive(spark: SparkSession, archive_root: str, table: str) -> DataFrame:
     """Archived landing lines of a table (``value``) with year, month, day and
-    batch; only the logged copy of each batch is returned."""
-    log = read_archive_log(spark, archive_root).select(
-        F.col("file_name").alias("batch"),
-        F.date_format("archived_at", "yyyyMMddHHmmss").alias("run"))
+    batch; only the logged copy of each attempt is returned."""
+    log = read_archive_log(spark, archive_root).select(F.col("file_name").alias("batch"), "attempt", "run")
     df = spark.read.text(f"{archive_root.rstrip('/')}/{table}")
-    return df.withColumn("run", F.col("run").cast("string")).join(F.broadcast(log), ["batch", "run"]).drop("run")
+    return df.join(F.broadcast(log), ["batch", "attempt", "run"]).drop("attempt", "run")
 
 
 def committed_attempts(spark: SparkSession, table_dir: str, table: str, audit: DataFrame,
                        archive_root: str | None = None) -> list[str]:
     """Folders of a table's audited batch attempts, oldest first, without
-    archived batches.
+    archived ones.
 
     Attempts of runs that stopped before auditing are left out.  A full load
     that ran twice on one day counts once, with its last run; incremental
@@ -275,16 +290,24 @@ def committed_attempts(spark: SparkSession, table_dir: str, table: str, audit: D
             .where(F.col("landing_file").isNotNull() & F.col("run_id").isNotNull())
             .select("load_timestamp", "run_id", "landing_file", F.lower("load_type").alias("load_type"))
             .distinct().collect())
-    archived = set()
-    if archive_root:
-        archived = {r[0] for r in read_archive_log(spark, archive_root).select("file_name").collect()}
+    archived = archived_attempts(spark, archive_root)
     runs: dict[str, list[str]] = {}
     for _, run_id, name, load_type in sorted(rows, key=lambda r: (r[0], r[1])):
-        if name not in archived:
-            earlier = runs.get(name, []) if load_type == "incremental" else []
-            runs[name] = [*earlier, run_id]
-    return [f"{table_dir.rstrip('/')}/{name}/run_id={run_id}"
-            for name in sorted(runs, key=batch_date_of) for run_id in runs[name]]
+        earlier = runs.get(name, []) if load_type == "incremental" else []
+        runs[name] = [*earlier, f"{name}/run_id={run_id}"]
+    return [f"{table_dir.rstrip('/')}/{attempt}" for name in sorted(runs, key=batch_date_of)
+            for attempt in runs[name] if attempt not in archived]
+
+
+def read_all_landed(spark: SparkSession, table_dir: str, spec: TableSpec, table: str, audit: DataFrame,
+                    archive_root: str | None = None) -> DataFrame:
+    """Typed rows of all committed batches, those in the archive included."""
+    rows = read_landed(spark, table_dir, spec, table, audit, archive_root)
+    if not archive_root or not path_exists(spark, f"{archive_root.rstrip('/')}/{table}"):
+        return rows
+    lines = read_archive(spark, archive_root, table)
+    parsed = lines.select(F.from_json("value", wire_schema(spec), {"mode": "FAILFAST"}).alias("r"), F.col("batch").alias("source_file"))
+    return rows.unionByName(typed_batch(parsed.select("r.*", "source_file"), spec))
 
 
 def read_landed(spark: SparkSession, table_dir: str, spec: TableSpec, table: str, audit: DataFrame,

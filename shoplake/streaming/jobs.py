@@ -44,17 +44,22 @@ def run(writer, checkpoint: str) -> None:
 
 
 def order_items_history(spark: SparkSession, folder: str, store_root: str, checkpoint: str) -> HistoryStore:
-    """Keeps the order-line history current: each landing batch, whole with all
-    its part files, is merged by the history rule with the run time of its date.  The history table is the
-    only state; a replayed micro-batch is skipped by its applied-batch log."""
+    """Keeps the order-line history current: each landing batch is merged by the
+    history rule with the run time of its date.  Part files of a batch that
+    arrive after it was applied are worked in as if they had come with it.  The
+    history table is the only state; its log skips a replayed micro-batch."""
     spec = S.ORDER_ITEMS
     store = HistoryStore(spark, store_root, spec)
     schema = T.StructType(spec.schema.fields + [T.StructField("landing_file", T.StringType())])
 
+    def landed() -> DataFrame:
+        return spark.read.schema(schema).parquet(folder).withColumn("batch_date", batch_date("landing_file"))
+
     def apply(df: DataFrame, epoch: int) -> None:
         names = [r[0] for r in df.select("landing_file").distinct().collect()]
         for name in sorted(names, key=batch_date_of):
-            store.apply(df.where(F.col("landing_file") == name).select(*spec.columns), batch_date_of(name))
+            store.take(df.where(F.col("landing_file") == name).select(*spec.columns), batch_date_of(name), landed,
+                       name=f"{name} epoch {epoch}")
 
     run(landing_stream(spark, folder, schema, files_per_trigger=None).writeStream.foreachBatch(apply), checkpoint)
     return store
