@@ -175,18 +175,20 @@ def refresh_landed(spark: SparkSession, landing: Landing, warehouse: str, *, as_
         store = HistoryStore(spark, entry["location"], spec) if entry else run.new_store(spec)
         if spec is S.CUSTOMER_REVIEWS:
             everything = lambda: L.read_snapshots(spark, landing.snapshots, spec).withColumnRenamed("load_date", "batch_date")
-            arrived = [(L.attempt_name(path), day, path) for day, path in L.snapshot_paths(spark, landing.snapshots)]
-            read = lambda path: spark.read.schema(spec.schema).parquet(path)
+            arrived = {L.attempt_name(path): path for _, path in L.snapshot_paths(spark, landing.snapshots)}
+            day_of = lambda path: dt.date.fromisoformat(path.split("/")[-2].removeprefix("load_date="))
+            read = lambda paths: everything().where(F.col("batch_date").isin([day_of(p) for p in paths]))
         else:
             folder = landing.table_dir(spec.name)
             everything = lambda: (L.read_all_landed(spark, folder, spec, spec.name, audit, landing.archive)
                                   .withColumn("batch_date", batch_date("source_file")))
-            arrived = [(L.attempt_name(path), L.batch_date_of(path.split("/")[-2]), path)
-                       for path in L.committed_attempts(spark, folder, spec.name, audit, landing.archive)]
-            read = lambda path: L.typed_batch(L.read_json_batches(spark, [path], spec), spec)
-        for attempt, day, path in arrived:
-            if attempt not in store.applied():
-                store.take(read(path).select(*spec.columns), day, everything, name=attempt)
+            arrived = {L.attempt_name(path): path for path in L.committed_attempts(spark, folder, spec.name, audit, landing.archive)}
+            day_of = lambda path: L.batch_date_of(path.split("/")[-2])
+            read = lambda paths: L.typed_batch(L.read_json_batches(spark, paths, spec), spec).withColumn("batch_date", batch_date("source_file"))
+        new = {name: path for name, path in arrived.items() if name not in store.applied()}
+        if new:
+            rows = read(list(new.values())).select(*spec.columns, "batch_date")
+            store.take(rows, [day_of(p) for p in new.values()], everything, names=list(new))
         run.keep(name, store, entry["layer"] if entry else 0)
 
     def snapshot(name: str, spec: S.TableSpec) -> None:
@@ -195,8 +197,10 @@ def refresh_landed(spark: SparkSession, landing: Landing, warehouse: str, *, as_
         if names and names[-1] not in applied_batches(spark, warehouse, name):
             rows = L.typed_batch(L.read_json_batches(spark, attempts[-1:], spec), spec)
             run.put(name, build_snapshot(rows.withColumnRenamed("source_file", "landing_file"), spec), names)
-        else:
+        elif last_entry(spark, warehouse, name):
             run.silver[name] = read_published(spark, warehouse, name)
+        else:  # nothing has ever landed
+            run.put(name, spark.createDataFrame([], spec.schema).withColumn("is_quarantined", F.lit(False)))
 
     for spec in S.HISTORY_TABLES:
         run.attempt(spec.silver_name, history, spec)

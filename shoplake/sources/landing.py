@@ -147,6 +147,8 @@ def write_snapshot(df: DataFrame, root: str, load_date: dt.date,
 def snapshot_paths(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
     """(load_date, folder) of the newest run of every snapshot day."""
     log = f"{root.rstrip('/')}/_snapshots"
+    if not path_exists(spark, log):
+        return []
     rows = (spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(log)
             .groupBy("load_date").agg(F.max_by("run", F.struct("written_at", "run")).alias("run")).collect())
     return sorted((r[0], f"{root.rstrip('/')}/load_date={r[0]:%Y-%m-%d}/run={r[1]}") for r in rows)
@@ -317,3 +319,18 @@ def read_landed(spark: SparkSession, table_dir: str, spec: TableSpec, table: str
     if not paths:
         return spark.createDataFrame([], T.StructType(spec.schema.fields + [T.StructField("source_file", T.StringType())]))
     return typed_batch(read_json_batches(spark, paths, spec), spec)
+
+
+def landing_inventory(spark: SparkSession, table_dir: str, spec: TableSpec, table: str, audit: DataFrame,
+                      archive_root: str) -> DataFrame:
+    """Every committed batch of a table, wherever it lies: table_name, file_name,
+    row_count and archive_path, which is null while any part of it is in landing."""
+    landed = (read_landed(spark, table_dir, spec, table, audit, archive_root).groupBy(F.col("source_file").alias("file_name"))
+              .agg(F.count(F.lit(1)).alias("row_count")).withColumn("archive_path", F.lit(None).cast("string")))
+    dated = F.format_string("archive/%s/%04d/%02d/%02d/%s", "table_name", "year", "month", "day", "file_name")
+    archived = (read_archive_log(spark, archive_root).where(F.col("table_name") == table)
+                .select("file_name", "row_count", dated.alias("archive_path")))
+    return (landed.unionByName(archived).groupBy("file_name")
+            .agg(F.sum("row_count").alias("row_count"), F.max("archive_path").alias("path"),
+                 F.bool_or(F.col("archive_path").isNull()).alias("waits"))
+            .select(F.lit(table).alias("table_name"), "file_name", "row_count", F.when(~F.col("waits"), F.col("path")).alias("archive_path")))

@@ -10,6 +10,7 @@ long-running deployment would use a processing-time trigger instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 from shoplake import specs as S
 from shoplake.functions.columns import batch_date, line_amount
 from shoplake.operators.history_store import HistoryStore
-from shoplake.sources.landing import batch_date_of
+from shoplake.plans.ingest import AUDIT_STORE_SCHEMA
+from shoplake.sources.landing import attempt_name, batch_date_of, committed_attempts, read_json_batches, typed_batch
 from shoplake.streaming.state import EpochTable
 
 
@@ -40,6 +42,24 @@ def run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def committed_batches(spark: SparkSession, audit_path: str, table_dir: str, spec: S.TableSpec, apply: Callable[[DataFrame, str], None],
+                      checkpoint: str) -> None:
+    """Hands every newly committed batch of a table to ``apply(rows, attempt)``.
+
+    The stream reads the audit table, whose rows commit batches, and then the
+    whole batch that a row names.  Its progress is thus a position in the audit
+    table: a batch is never seen in parts, nor before its extract was audited.
+    A replayed micro-batch hands over the same attempts again, by the same names.
+    """
+    def read(audited: DataFrame, epoch: int) -> None:
+        for path in committed_attempts(spark, table_dir, spec.name, audited):
+            rows = typed_batch(read_json_batches(spark, [path], spec), spec)
+            apply(rows, attempt_name(path))
+
+    audit = spark.readStream.schema(AUDIT_STORE_SCHEMA).parquet(audit_path)
+    run(audit.writeStream.foreachBatch(read), checkpoint)
+
+
 # ----------------------------------------------------------------- history
 
 
@@ -56,10 +76,9 @@ def order_items_history(spark: SparkSession, folder: str, store_root: str, check
         return spark.read.schema(schema).parquet(folder).withColumn("batch_date", batch_date("landing_file"))
 
     def apply(df: DataFrame, epoch: int) -> None:
-        names = [r[0] for r in df.select("landing_file").distinct().collect()]
-        for name in sorted(names, key=batch_date_of):
-            store.take(df.where(F.col("landing_file") == name).select(*spec.columns), batch_date_of(name), landed,
-                       name=f"{name} epoch {epoch}")
+        days = [batch_date_of(r[0]) for r in df.select("landing_file").distinct().collect()]
+        rows = df.select(*spec.columns, batch_date("landing_file").alias("batch_date"))
+        store.take(rows, sorted(set(days)), landed, names=[f"epoch {epoch}"])
 
     run(landing_stream(spark, folder, schema, files_per_trigger=None).writeStream.foreachBatch(apply), checkpoint)
     return store

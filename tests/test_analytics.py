@@ -154,3 +154,39 @@ def test_sentiment_model_generalises_to_held_out_reviews(spark):
     assert acc >= 0.85 and auc >= 0.90
     assert all(0.0 <= r.p_positive <= 1.0 for r in got)
     assert all(r.id[-1] in "012" for r in got)
+
+
+def test_revenue_restatement_equals_revenue_after_each_refresh(spark, small_dir):
+    """Revenue by month is recomputed from the current rows after every refresh date."""
+    from collections import defaultdict
+
+    from shoplake.plans import history_reports, silver
+    orders = silver.silver_orders(spark, small_dir).collect()
+    items = silver.silver_order_items(spark, small_dir).collect()
+    days = sorted({t.date() for r in orders + items for t in (r.effective_start_date, r.effective_end_date)})
+    current = lambda r, d: r.effective_start_date.date() <= d and (r.is_active or r.effective_end_date.date() > d)
+    want, before = set(), defaultdict(int)
+    for d in days:
+        months, revenue = defaultdict(list), defaultdict(int)
+        for o in orders:
+            if current(o, d) and o.order_date and o.order_id is not None:
+                months[o.order_id].append(o.order_date.date().replace(day=1))
+        for i in items:
+            if current(i, d) and i.price is not None and i.quantity is not None:
+                for month in months.get(i.order_id, ()):
+                    revenue[month] += i.price * i.quantity
+        for month in revenue.keys() | before.keys():
+            if revenue[month] != before[month]:
+                want.add((d, month, revenue[month], revenue[month] - before[month]))
+        before = revenue
+    assert {tuple(r) for r in history_reports.revenue_restatement(spark, small_dir).collect()} == want
+
+
+def test_key_states(spark):
+    """Made-up rows of two sides: copies, NULL keys and values, several rows of a key."""
+    from shoplake.plans.reconciliation import key_states
+    side = lambda rows: spark.createDataFrame(rows, "k long, v string")
+    source = side([(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "x"), (None, "n"), (6, "p"), (6, "q")])
+    silver = side([(1, "a"), (2, "b"), (3, None), (5, "x"), (None, "n"), (6, "p")])
+    got = {r.k: r.state for r in key_states(source, silver, ["k"], ["k", "v"]).collect()}
+    assert got == {1: "equal", 2: "different", 3: "equal", 4: "missing", 5: "gone", None: "equal", 6: "different"}
