@@ -13,11 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 LEAF_ROWS = 256
+# Cosines that agree to so many decimals are ties; their last digits depend on rounding.
+TIE_DECIMALS = 12
 
 
 def usable(vector: str) -> Column:
@@ -78,7 +81,8 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Best:
-    """The greatest cosines found so far for each query, and their rows."""
+    """The greatest cosines found so far for each query, and their rows.  Ties go
+    to the row that comes first."""
 
     def __init__(self, queries: int, keep: int):
         self.cosines = np.full((queries, keep), -np.inf)
@@ -88,7 +92,7 @@ class Best:
         keep = self.rows.shape[1]
         cosines = np.concatenate([self.cosines[which], cosines], axis=1)
         found = np.concatenate([self.rows[which], np.broadcast_to(rows, (len(which), len(rows)))], axis=1)
-        top = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
+        top = np.lexsort((found, -np.round(cosines, TIE_DECIMALS)), axis=1)[:, :keep]
         self.cosines[which] = np.take_along_axis(cosines, top, axis=1)
         self.rows[which] = np.take_along_axis(found, top, axis=1)
 
@@ -143,6 +147,7 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 5, relaxation: f
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
         if rows.num_rows and asked.num_rows:
+            rows = rows.take(pc.sort_indices(pc.list_element(rows["ids"], 0)))
             units = unit(matrix(rows["vector"].combine_chunks()))
             wanted = unit(matrix(asked["vector"].combine_chunks()))
             ids, query_ids = rows["ids"].to_pylist(), asked["id"].to_pylist()
@@ -151,15 +156,15 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 5, relaxation: f
             for i, found in enumerate(best.rows):
                 found = found[found >= 0]
                 scores = (units[found] * wanted[i]).sum(axis=1)
-                near = sorted((-s, j) for s, r in zip(scores.tolist(), found.tolist()) for j in ids[r] if j != query_ids[i])[:k]
+                near = sorted((-round(s, TIE_DECIMALS), j, s) for s, r in zip(scores.tolist(), found.tolist()) for j in ids[r] if j != query_ids[i])[:k]
                 out["query_id"] += [query_ids[i]] * len(near)
-                out["vec_id"] += [j for _, j in near]
-                out["score"] += [-s for s, _ in near]
+                out["vec_id"] += [j for _, j, _ in near]
+                out["score"] += [s for _, _, s in near]
         return pa.table({n: pa.array(v, t) for (n, v), t in zip(out.items(), (pa.int64(), pa.int64(), pa.float64()))})
 
     found = (left.select("ids", "vector", *key).groupBy("width", "shard", "queries")
              .cogroup(right.select("id", "vector", *key).groupBy("width", "shard", "queries"))
              .applyInArrow(search, "query_id long, vec_id long, score double"))
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = W.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DECIMALS)), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
