@@ -1,8 +1,14 @@
-"""Command line: run the daily refresh, or any job of the library.
+"""Command line: ingest, run the daily refresh, or any job of the library.
 
+    python -m shoplake ingest --database shop_db --url <JDBC url> --config <csv> --lake <folder>
+    python -m shoplake refresh-landed --config <csv> --lake <folder>
     python -m shoplake refresh --data <landed tables> --warehouse <folder>
     python -m shoplake run shoplake.plans.gold:build_sales_summary --data <folder> [--out <folder>] [--show 20]
 
+``ingest`` extracts the configured tables into the lake's landing zone, and
+archives the batches that its tables hold already; it fails at the end if a
+table failed.  ``refresh-landed`` applies what has landed since.
+
 ``run`` calls a function of (spark, folder) and writes its result as Parquet
 to a new folder (``--out``) or prints the first rows.
 """
@@ -10,11 +16,34 @@ to a new folder (``--out``) or prints the first rows.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import build_session
 
 
+def lake_landing(lake: str, folders: dict[str, str] | None = None):
+    """The landing zone of a lake folder."""
+    from shoplake.plans.refresh import Landing
+    return Landing(f"{lake}/landing", f"{lake}/control/audit", f"{lake}/landing/customer_reviews", f"{lake}/archive", folders or {})
+
+
+def ingest(spark: SparkSession, lake: str, database: str, config: DataFrame, source: Callable[[str], DataFrame]) -> None:
+    """Lands what changed in a source database; raises at the end if a table failed."""
+    from shoplake import specs
+    from shoplake.plans.ingest import RunLog, ingest_database
+    from shoplake.plans.store import applied_batches
+    landing = lake_landing(lake)
+    applied = {b for spec in specs.BATCH_TABLES for b in applied_batches(spark, f"{lake}/warehouse", spec.silver_name)}
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ingest_database(spark, config=config, audit_path=landing.audit, source=source, landing_root=landing.root, database=database,
+                    run_ts=now, log=RunLog(), archive_root=landing.archive, applied=applied,
+                    log_root=f"{lake}/control", exact_times=True).raise_failures()
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parses the command line and runs the chosen job."""
     ap = argparse.ArgumentParser(prog="shoplake")
@@ -23,6 +52,13 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--data", required=True)
     r.add_argument("--warehouse", required=True)
     r.add_argument("--as-of", default="2024-07-01")
+    i = sub.add_parser("ingest", help="source database to landed batches")
+    for name in ("--database", "--url", "--config", "--lake"):
+        i.add_argument(name, required=True)
+    n = sub.add_parser("refresh-landed", help="new landed batches to silver and gold tables")
+    n.add_argument("--config", required=True)
+    n.add_argument("--lake", required=True)
+    n.add_argument("--as-of", default=str(dt.date.today()))
     j = sub.add_parser("run", help="run one job given as module:function")
     j.add_argument("job")
     j.add_argument("--data", required=True)
@@ -35,6 +71,17 @@ def main(argv: list[str] | None = None) -> None:
         from shoplake.plans.refresh import refresh
         refresh(spark, args.data, args.warehouse, as_of=args.as_of).show(truncate=False)
         return
+    if args.cmd == "ingest":
+        from shoplake.sources import jdbc
+        from shoplake.sources.config import read_config
+        ingest(spark, args.lake, args.database, read_config(spark, args.config), lambda table: jdbc.read_table(spark, args.url, table))
+        return
+    if args.cmd == "refresh-landed":
+        from shoplake.plans.refresh import refresh_landed
+        from shoplake.sources.config import read_config
+        folders = {r.tablename: r.targetpath for r in read_config(spark, args.config).where("is_active = 1").collect()}
+        refresh_landed(spark, lake_landing(args.lake, folders), f"{args.lake}/warehouse", as_of=args.as_of).show(truncate=False)
+        return
     module, _, name = args.job.partition(":")
     fn = getattr(importlib.import_module(module), name)
     df = fn(spark, args.data)

@@ -203,14 +203,3 @@ def scd2_merge(current: DataFrame, batch: DataFrame, keys: list[str], tracked: l
 def open_rows(current: DataFrame) -> DataFrame:
     """Current rows in history form: end = start, ``is_active`` true."""
     return current.withColumn(END, F.col(START)).withColumn(ACTIVE, F.lit(True))
-
-
-def with_open_end(history: DataFrame, open_end: str = "start") -> DataFrame:
-    """Presentation of open rows: ``"start"`` keeps end = start (the stored
-    form, where only ``is_active`` marks a current row); ``"null"`` shows a
-    NULL end for current rows."""
-    if open_end == "start":
-        return history
-    if open_end == "null":
-        return history.withColumn(END, F.when(~F.col(ACTIVE), F.col(END)))
-    raise ValueError(f"unknown open_end {open_end!r}")

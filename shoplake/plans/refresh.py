@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake import specs as S
 from shoplake.functions.columns import batch_date
@@ -28,7 +29,8 @@ from shoplake.plans import gold as G
 from shoplake.plans.ingest import read_audit
 from shoplake.plans.reports import quarantined_rows
 from shoplake.plans.silver import build_history, build_snapshot, silver_form
-from shoplake.plans.store import Version, applied_batches, last_entry, read_published, switch, write_version
+from shoplake.plans.store import (Version, applied_batches, create_table_if_absent, last_entry, read_published, switch,
+                                  write_version)
 from shoplake.session import scratch_path
 from shoplake.sources import landing as L
 from shoplake.sources.tables import read_landing, with_batch
@@ -197,10 +199,9 @@ def refresh_landed(spark: SparkSession, landing: Landing, warehouse: str, *, as_
         if names and names[-1] not in applied_batches(spark, warehouse, name):
             rows = L.typed_batch(L.read_json_batches(spark, attempts[-1:], spec), spec)
             run.put(name, build_snapshot(rows.withColumnRenamed("source_file", "landing_file"), spec), names)
-        elif last_entry(spark, warehouse, name):
+        else:
+            create_table_if_absent(spark, warehouse, name, T.StructType([*spec.schema.fields, T.StructField("is_quarantined", T.BooleanType())]))
             run.silver[name] = read_published(spark, warehouse, name)
-        else:  # nothing has ever landed
-            run.put(name, spark.createDataFrame([], spec.schema).withColumn("is_quarantined", F.lit(False)))
 
     for spec in S.HISTORY_TABLES:
         run.attempt(spec.silver_name, history, spec)
