@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,23 +34,44 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements that run within a line of text; every other tag ends a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q
 ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr""".split())
-# Words of class, id and role attributes that mark a boilerplate element.
-BOILERPLATE_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie
-cookies consent notice disclaimer popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar
-footer header masthead comment comments respond disqus share sharing social related recommended newsletter
-subscribe subscription signup pagination pager toolbar widget complementary contentinfo search""".split())
+# Elements that stand in a paragraph without ending it.
+WITHIN_TEXT = RAW | frozenset("noscript template svg math canvas object audio video button select option input label".split())
+# What class, id and role attributes call an element that is never article text.
+BOILERPLATE_NAMES = frozenset("""ad ads advert adverts advertisement advertisements sponsor sponsored promo banner
+cookie cookies consent notice disclaimer popup modal overlay nav navbar breadcrumb breadcrumbs sidebar footer masthead
+comment comments respond disqus newsletter subscribe signup pagination pager toolbar widget complementary
+contentinfo""".split())
+# Names that a section of an article may have as well: left out unless the element reads as prose.
+TOPIC_NAMES = frozenset("""header menu navigation search related recommended share sharing social subscription
+advertising""".split())
+# Parts of a name that say how an element is laid out, not what it holds.
+LAYOUT_PARTS = frozenset("""area bar block bottom box button buttons container group inner item items left link links list
+outer panel posts right row section slot stories thread top unit wrap wrapper""".split())
+# Names that tell of something beside or inside the element: "with-sidebar".
+STATE_PARTS = frozenset("has with no without is".split())
+# With these, a header is the title of an article: "entry-header".
+TITLE_PARTS = frozenset("entry post article story page content".split())
+# Unlinked words from which on an element reads as prose, if they outnumber the linked ones.
+PROSE_WORDS = 20
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are never left out by their name.
+ALWAYS_KEPT = HEADINGS | {"html", "body", "article", "main"}
+# Elements that end where one of the second group starts, unless one of the third lies between.
+IMPLIED_ENDS = [({"li"}, {"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dt", "dd"}, {"dl"}), ({"tr"}, {"tr"}, {"table"}),
+                ({"td", "th"}, {"td", "th", "tr"}, {"table"}), ({"option"}, {"option"}, {"select"})]
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|<[A-Za-z/!?][^>]*(?:>|\Z)"
     r"|<", re.S)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-WORD_PARTS = re.compile(r"[a-z]+")
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
 # Blocks that text is made of; with inline tags, they cost a region next to nothing.
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody tr td th figure figcaption".split())
+TEXT_BLOCKS = frozenset("block p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody tr td th figure figcaption".split())
 
 # Weights of events that no labelled page showed, and of those inside elements
 # that are left out anyway.
@@ -56,48 +80,160 @@ DEFAULT_WORD, DEFAULT_TAG, TEXT_TAG, SKIPPED_EVENT = 1.0, -3.0, -0.1, -0.1
 MOST_WORD = 1.0
 
 
-def is_boilerplate(attributes: str) -> bool:
-    if "=" not in attributes:
-        return False
-    return any(not BOILERPLATE_WORDS.isdisjoint(WORD_PARTS.findall("".join(m).lower()))
-               for m in ATTRIBUTE.findall(attributes))
+def boilerplate_name(attributes: str) -> str:
+    """What the attributes call the element, if that is boilerplate, else an empty text.
+
+    The last part of a name that is not mere layout says what the element is:
+    "cookie-notice" is a notice and "ad-slot" an ad, but "related-work" is work.
+    """
+    found = ""
+    for match in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
+        for name in "".join(match).split():
+            parts = [part.lower() for part in NAME_PARTS.findall(name)]
+            while len(parts) > 1 and parts[-1] in LAYOUT_PARTS:
+                parts.pop()
+            if not parts or not STATE_PARTS.isdisjoint(parts) or parts[-1] == "header" and not TITLE_PARTS.isdisjoint(parts):
+                continue
+            if parts[-1] in BOILERPLATE_NAMES:
+                return parts[-1]
+            if parts[-1] in TOPIC_NAMES:
+                found = parts[-1]
+    return found
+
+
+class Element(NamedTuple):
+    """An open element: its name, what its attributes call it, and the first event,
+    words and linked words that were counted when it started."""
+
+    name: str
+    called: str
+    event: int
+    words: int
+    linked: int
+
+
+class OpenElements:
+    """The open elements of a page, with the places of each name among them, so
+    that no tag costs more time in a deeply nested page."""
+
+    def __init__(self):
+        self.stack: list[Element] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks = [-1]
+
+    def last(self, names: Iterable[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
+    def start(self, element: Element) -> None:
+        self.places[element.name].append(len(self.stack))
+        if element.name not in INLINE:
+            self.blocks.append(len(self.stack))
+        self.stack.append(element)
+
+    def end_from(self, place: int) -> list[Element]:
+        """Ends the element at ``place`` (none if negative) and all within it."""
+        ended = self.stack[place:] if place >= 0 else []
+        for element in reversed(ended):
+            self.places[element.name].pop()
+            if element.name not in INLINE:
+                self.blocks.pop()
+            self.stack.pop()
+        return ended
+
+    def ended_by_start(self, name: str) -> int:
+        """Place of the element that the start of ``name`` ends, as a paragraph ends at the next block."""
+        if name not in INLINE and name not in WITHIN_TEXT and self.last(["p"]) == self.blocks[-1]:
+            return self.blocks[-1]
+        for ended, starts, between in IMPLIED_ENDS:
+            if name in starts and (place := self.last(ended)) > self.last(between):
+                return place
+        return -1
+
+    def ended_by_end(self, name: str) -> int:
+        """Place of the element that an end tag closes; inline ones do not reach out of their block."""
+        place = self.last([name])
+        return place if name not in INLINE or place > self.blocks[-1] else -1
 
 
 def events(page: str) -> list[tuple[str, str, bool]]:
     """The page as (kind, text, kept): kind is ``word`` for a piece of text and
-    the tag's name (with a leading / for an end tag) for markup.  ``kept`` is
-    false inside elements that never hold article text."""
-    found: list[tuple[str, str, bool]] = []
-    skipped: list[str] = []  # open elements since the outermost skipped one
+    the tag's name (with a leading / for an end tag) for markup, or ``block`` for
+    a container within an ``article``, which is no sign of the article's end.
+    ``kept`` is false inside elements that never hold article text.
+
+    An element that holds the page's ``main`` or an ``article`` with a title is
+    kept whatever it is called, and so is a header with a heading in an article.
+    """
+    found: list[tuple[str, str]] = []
+    changes: Counter[int] = Counter()  # of the number of left-out elements around an event
+    tree = OpenElements()
+    words = linked = 0
+    content = heading = -1  # last event that started main or a titled article, and a heading
+
+    def add_text(text: str) -> None:
+        nonlocal words, linked
+        found.append(("word", text))
+        n = len(text.split())
+        words += n
+        linked += n if tree.places["a"] else 0
+
+    def add_tag(name: str, slash: str = "") -> None:
+        inner = tree.places["article"] and name not in INLINE and name not in TEXT_BLOCKS and name != "article"
+        found.append((slash + ("block" if inner else name), ""))
+
+    def left_out(element: Element, in_article: bool) -> bool:
+        if content > element.event:
+            return False
+        if "header" in (element.name, element.called) and in_article and heading > element.event:
+            return False
+        if element.name in SKIPPED or element.called in BOILERPLATE_NAMES:
+            return True
+        own_links = linked - element.linked
+        unlinked = words - element.words - own_links
+        return bool(element.called) and not (unlinked >= PROSE_WORDS and unlinked > own_links)
+
+    def end_from(place: int) -> None:
+        article = tree.last(["article", "main"])
+        for at, element in enumerate(tree.end_from(place), place):
+            if (element.called or element.name in SKIPPED) and left_out(element, 0 <= article < at):
+                changes[element.event] += 1
+                changes[len(found)] -= 1
+
     at = 0
-    scan = TOKEN.search
-    while match := scan(page, at):
+    while match := TOKEN.search(page, at):
         if match.group(0) == "<":  # a bare sign, not markup
-            found.append(("word", page[at:match.end()], not skipped))
+            add_text(page[at:match.end()])
             at = match.end()
             continue
         if match.start() > at:
-            found.append(("word", page[at:match.start()], not skipped))
+            add_text(page[at:match.start()])
         at = match.end()
         name = (match.group(2) or "").lower()
         if not name:
             continue
         if match.group(1):
-            found.append(("/" + name, "", not skipped))
-            if name in skipped:
-                del skipped[len(skipped) - 1 - skipped[::-1].index(name):]
+            add_tag(name, "/")
+            end_from(tree.ended_by_end(name))
             continue
-        closed = name in VOID or match.group(3).endswith("/")
-        if not closed and (skipped or name in SKIPPED or is_boilerplate(match.group(3))):
-            if name not in ("body", "html", "article", "main") or skipped:
-                skipped.append(name)
-        found.append((name, "", not skipped))
-        if name in RAW and not closed:
-            end = re.compile(rf"</{name}\b", re.I).search(page, at)
-            at = end.start() if end else len(page)
+        end_from(tree.ended_by_start(name))
+        if name in HEADINGS:
+            heading = len(found)
+        if name == "main":
+            content = len(found)
+        elif name == "h1" and tree.places["article"]:
+            content = max(content, tree.stack[tree.places["article"][-1]].event)
+        add_tag(name)
+        if name not in VOID and not match.group(3).endswith("/"):
+            called = "" if name in ALWAYS_KEPT else boilerplate_name(match.group(3))
+            tree.start(Element(name, called, len(found) - 1, words, linked))
+            if name in RAW:
+                end = re.compile(rf"</{name}\b", re.I).search(page, at)
+                at = end.start() if end else len(page)
     if at < len(page):
-        found.append(("word", page[at:], not skipped))
-    return found
+        add_text(page[at:])
+    end_from(0 if tree.stack else -1)
+    around = accumulate(changes.get(i, 0) for i in range(len(found)))
+    return [(kind, text, not n) for (kind, text), n in zip(found, around)]
 
 
 def event_words(kind: str, text: str) -> int:
@@ -139,12 +275,23 @@ def tag_weight(kind: str, weights: dict[str, float]) -> float:
     return weights.get(kind, TEXT_TAG if name in INLINE or name in TEXT_BLOCKS else DEFAULT_TAG)
 
 
+def event_scores(page_events: list[tuple[str, str, bool]], weights: dict[str, float]) -> np.ndarray:
+    """A score per event.  What is left out within an article costs nothing, so
+    that the text behind a long insert stays in the region."""
+    word = weights.get("word", DEFAULT_WORD)
+    scores, articles = [], 0
+    for kind, text, kept in page_events:
+        articles += (kind == "article") - (kind == "/article")
+        if not kept:
+            scores.append(0.0 if articles > 0 else SKIPPED_EVENT)
+        else:
+            scores.append(word * len(text.split()) if kind == "word" else tag_weight(kind, weights))
+    return np.array(scores)
+
+
 def extract(page: str, weights: dict[str, float]) -> str:
     page_events = events(page)
-    word = weights.get("word", DEFAULT_WORD)
-    scores = np.array([SKIPPED_EVENT if not kept else word * len(text.split()) if kind == "word"
-                       else tag_weight(kind, weights) for kind, text, kept in page_events])
-    start, end = best_region(scores)
+    start, end = best_region(event_scores(page_events, weights))
     return region_text(page_events[start:end])
 
 
