@@ -1,11 +1,12 @@
 """Secrets in texts, found with Spark's own functions only.
 
 Three kinds have a form of their own: assignments to a telling name, access
-keys and long hexadecimal strings.  Any other long string of letters and
-digits is put to a battery of randomness tests (evenness of its symbols, runs
-of character classes, serial correlation), each against what written words of
-that length and encoding give.  The combined p-values are held to a false
-discovery rate within the document, with longer strings weighing more.
+keys and long hexadecimal strings.  Any other long string of encoding
+characters is put to a battery of randomness tests for the encoding it seems to
+have: chi-squared evenness of its symbols, runs of character classes and serial
+correlation.  It must pass as random, and written words of its length must
+hardly ever look so: that second p-value is held to a false discovery rate
+within the document, with longer strings weighing more.
 Positions are counted in code points, ends are exclusive.
 """
 
@@ -16,19 +17,36 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.common import unused_name
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 LEAST_ASSIGNED = 6
 # A run that is long enough is found whole, since shorter ones cannot hold it.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-# A whole run of encoding characters with at least one digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# A whole run of encoding characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# How words and identifiers behave: chance that two symbols agree, and that the
-# character class changes from one symbol to the next.
-WORD_AGREEMENT, WORD_CHANGES = 0.066, 0.15
+# Encodings by the first pattern that holds: number of symbols, and the chance that
+# the class of a random symbol differs from the one before.  Classes are digits,
+# small and capital letters, or vowels and consonants where all are of one case.
+ENCODINGS = [
+    ("^[0-9]+$", 10, 0.0),
+    ("^([0-9a-f]+|[0-9A-F]+)$", 16, 0.47),
+    ("^([a-z]+|[A-Z]+)$", 26, 0.31),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", 36, 0.40),
+    ("^[A-Za-z]+$", 52, 0.50),
+    ("", 64, 0.62),
+]
+DIGITS, ONE_CASE = ENCODINGS[0][1], ENCODINGS[2][0]
+# How words and identifiers behave: chance that two symbols agree (of all letters, and
+# as a multiple of even use in smaller alphabets), that the character class changes from
+# one symbol to the next, and that a vowel and a consonant follow each other.
+WORD_AGREEMENT, WORD_REPETITION, WORD_CHANGES, WORD_ALTERNATION = 0.066, 1.7, 0.15, 0.55
+# Strings that fewer random ones than this resemble are not random.
+LEAST_RANDOM = 1e-3
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column], zero: Column) -> Column:
@@ -62,32 +80,75 @@ def normal_below(z: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-(1.5976 * z + 0.070566 * z * z * z)))
 
 
-def chance_of_words(value: Column) -> Column:
-    """How likely a written name of the same length looks this random (0 to 1).
+def combined(*chances: Column) -> Column:
+    """Fisher's combination of two or three independent p-values."""
+    joint = -sum(F.log(F.greatest(p, F.lit(1e-12))) for p in chances)
+    return F.exp(-joint) * (1 + joint + (joint * joint / 2 if len(chances) == 3 else 0))
 
-    Strings whose neighbouring symbols follow each other, such as counted-up
-    digits, get 1.
-    """
-    n = F.length(value).cast("double")
-    symbols = F.split(value, "")
-    symbols = F.filter(symbols, lambda c: c != "")
-    agreeing = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda got, c: got + F.pow(
-        n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0))) - n
-    # Even use of the inferred alphabet: few equal pairs.  In hexadecimal even
-    # random strings repeat as much as words do, so only runs can tell there.
-    expected = n * (n - 1) * WORD_AGREEMENT
-    even = F.when(value.rlike("^[0-9a-fA-F]+$"), F.lit(0.5)).otherwise(
-        normal_below((agreeing / 2 + 0.5 - expected / 2) / F.sqrt(expected)))
-    classes = F.regexp_replace(value, "[^0-9A-Za-z]+", "")  # separators join words and change nothing
+
+def encoding(value: Column, column: int) -> Column:
+    """What ``ENCODINGS`` says of the value's encoding."""
+    found = F.lit(float(ENCODINGS[-1][column]))
+    for row in reversed(ENCODINGS[:-1]):
+        found = F.when(value.rlike(row[0]), F.lit(float(row[column]))).otherwise(found)
+    return found
+
+
+def class_changes(value: Column) -> Column:
+    """How often the character class changes; separators join words and change nothing."""
+    one_case = value.rlike(ONE_CASE)
+    classes = F.when(one_case, F.translate(F.lower(value), "aeiouybcdfghjklmnpqrstvwxz", "0" * 6 + "a" * 20)).otherwise(
+        F.regexp_replace(value, "[^0-9A-Za-z]+", ""))
     for kind in ("[0-9]+", "[a-z]+", "[A-Z]+"):
         classes = F.regexp_replace(classes, kind, kind[1])
-    changes = F.length(classes).cast("double") - 1
-    runs = 1 - normal_below((changes - 0.5 - (n - 1) * WORD_CHANGES) / F.sqrt((n - 1) * WORD_CHANGES * (1 - WORD_CHANGES)))
-    codes = F.transform(symbols, lambda c: F.ascii(c).cast("double"))
-    steps = F.zip_with(F.slice(codes, 2, F.size(codes) - 1), F.slice(codes, 1, F.size(codes) - 1), lambda a, b: F.abs(a - b))
-    small = F.size(F.filter(steps, lambda s: s <= 1)) / n
-    joint = -F.log(F.greatest(even, F.lit(1e-12))) - F.log(F.greatest(runs, F.lit(1e-12)))
-    return F.when(small > 0.4, F.lit(1.0)).otherwise(F.exp(-joint) * (1 + joint))
+    return F.greatest(F.length(classes).cast("double") - 1, F.lit(0.0))
+
+
+def measured(values: Column) -> Column:
+    """``values`` (start, end, value) with the figures that the tests need.
+
+    Serial correlation is that of each symbol's code with the next one's, 1 if
+    all are equal.  Every step names its results, so none is worked out twice.
+    """
+    total = lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+    coded = F.transform(values, lambda m: F.struct(m["start"], m["end"], m["value"], F.transform(
+        F.filter(F.split(m["value"], ""), lambda c: c != ""), lambda c: F.ascii(c).cast("double")).alias("codes")))
+    summed = F.transform(coded, lambda m: F.struct(
+        m["start"], m["end"], m["value"], F.size(m["codes"]).cast("double").alias("n"),
+        total(m["codes"]).alias("sum"), total(F.transform(m["codes"], lambda c: c * c)).alias("squares"),
+        total(F.zip_with(F.slice(m["codes"], 1, F.size(m["codes"]) - 1), F.slice(m["codes"], 2, F.size(m["codes"]) - 1),
+                         lambda a, b: a * b)).alias("products"),
+        (F.element_at(m["codes"], 1) + F.element_at(m["codes"], -1)).alias("ends"),
+        total(F.transform(F.array_distinct(m["codes"]), lambda c: F.pow(
+            F.size(F.filter(m["codes"], lambda other: other == c)).cast("double"), F.lit(2.0)))).alias("alike")))
+    spread = lambda m: m["squares"] - m["sum"] * m["sum"] / m["n"]
+    return F.transform(summed, lambda m: F.struct(
+        m["start"], m["end"], m["value"], m["n"], (m["alike"] - m["n"]).alias("agreeing"), class_changes(m["value"]).alias("changes"),
+        encoding(m["value"], 1).alias("symbols"), encoding(m["value"], 2).alias("change_rate"), m["value"].rlike(ONE_CASE).alias("one_case"),
+        F.when(spread(m) > 1e-6, (m["products"] - m["sum"] / m["n"] * (2 * m["sum"] - m["ends"])
+                                  + (m["n"] - 1) * F.pow(m["sum"] / m["n"], F.lit(2.0))) / spread(m)).otherwise(1.0).alias("serial")))
+
+
+def chance_of_words(m: Column) -> Column:
+    """How likely a written name of the same length looks as random as the
+    ``measured`` string (0 to 1); 1 if the string fails the tests of randomness
+    or is a mere number, which keys are not."""
+    n, size, steps = m["n"], m["symbols"], m["n"] - 1
+    above = lambda count, rate: (count - steps * rate) / F.sqrt(F.greatest(steps * rate * (1 - rate), F.lit(1.0)))
+
+    chi_squared = size * m["agreeing"] / n + size - n
+    uneven = 1 - normal_below((chi_squared - (size - 1)) / F.sqrt(2 * (size - 1) * steps / n))
+    # Words keep to one class of characters, but alternate vowels and consonants.
+    ordered = F.when(m["one_case"], 1 - normal_below(above(m["changes"] - 0.5, m["change_rate"]))).otherwise(
+        normal_below(above(m["changes"] + 0.5, m["change_rate"])))
+    followed = 2 * (1 - normal_below(F.abs(m["serial"] + 1 / n) * F.sqrt(n)))
+    random = combined(uneven, ordered, followed)
+
+    expected = n * steps / 2 * F.greatest(F.lit(WORD_AGREEMENT), WORD_REPETITION / size)
+    even = normal_below((m["agreeing"] / 2 + 0.5 - expected) / F.sqrt(expected))
+    mixed = F.when(m["one_case"], normal_below(above(m["changes"] + 0.5, F.lit(WORD_ALTERNATION)))).otherwise(
+        1 - normal_below(above(m["changes"] - 0.5, F.lit(WORD_CHANGES))))
+    return F.when((random < LEAST_RANDOM) | (size == DIGITS), F.lit(1.0)).otherwise(combined(even, mixed))
 
 
 def discoveries(candidates: Column, rate: float) -> Column:
@@ -133,8 +194,8 @@ def find_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", r
     })
     fixed = F.concat(assign, access, hexes)
     fresh = F.filter(other, lambda m: ~F.exists(fixed, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    found = found.withColumn(other, F.when(F.size(other) > 0, F.transform(fresh, lambda m: F.struct(
-        m["start"], m["end"], m["value"], chance_of_words(m["value"]).alias("chance")))))
+    found = found.withColumn(other, F.when(F.size(other) > 0, F.transform(measured(fresh), lambda m: F.struct(
+        m["start"], m["end"], m["value"], chance_of_words(m).alias("chance")))))
     found = found.withColumn(other, F.when(F.size(other) > 0, discoveries(F.col(other), rate)).otherwise(none))
     spans = F.array_sort(F.concat(*[labelled(c, i) for i, c in enumerate((assign, access, hexes, other))]))
     return found.withColumn(output, spans).drop(assign, access, hexes, other)
@@ -157,11 +218,12 @@ def report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 def redact(docs: DataFrame, text: str = "text", mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping
     secrets share one.  Texts without secrets stay as they are, null included."""
-    found = find_secrets(docs, text, "secrets_")
-    spans = F.col("secrets_")
+    name = unused_name(docs, "secrets")
+    found = find_secrets(docs, text, name)
+    spans = F.col(name)
     reached = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b), F.lit(0))
     before = F.concat(F.array(F.lit(0)), F.slice(reached, 1, F.greatest(F.size(reached) - 1, F.lit(0))))
     kept = F.zip_with(spans, before, lambda s, end: F.when(
         (s["start"] >= end), F.concat(F.substring(F.col(text), end + 1, s["start"] - end), F.lit(mark))).otherwise(""))
     rest = F.substring(F.col(text), F.element_at(reached, -1) + 1, F.length(text))
-    return found.withColumn(text, F.when(F.size(spans) > 0, F.concat(F.array_join(kept, ""), rest)).otherwise(F.col(text))).drop("secrets_")
+    return found.withColumn(text, F.when(F.size(spans) > 0, F.concat(F.array_join(kept, ""), rest)).otherwise(F.col(text))).drop(name)
