@@ -217,7 +217,11 @@ def report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping
-    secrets share one.  Texts without secrets stay as they are, null included."""
+    secrets share one.  Texts without secrets stay as they are, null included.
+
+    Write the result before filtering on its text: Spark would move such a filter
+    below the redaction and repeat all of its expressions there.
+    """
     name = unused_name(docs, "secrets")
     found = find_secrets(docs, text, name)
     spans = F.col(name)
