@@ -144,8 +144,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", doc_id: s
     table = (rows.mapInArrow(count, "node string, clean long, toxic long, clean_aside long, toxic_aside long")
              .groupBy("node").agg(*[F.sum(k).alias(k) for k in kinds])
              .where(F.expr("clean + toxic + clean_aside + toxic_aside") >= 2)
-             .orderBy(F.expr("-(toxic + toxic_aside)"), F.expr("-(clean + clean_aside)"), "node").limit(most_nodes).collect())
-    counts = {r["node"]: np.array(r[1:]) for r in table}
+             .orderBy(F.expr("-(toxic + toxic_aside)"), F.expr("-(clean + clean_aside)"), "node").limit(most_nodes).toArrow())  # merged in a task, not on the driver
+    counts = dict(zip(table["node"].to_pylist(), zip(*(table[k].to_pylist() for k in kinds))))
     trial = ToxicityModel(log_odds({n: (c[0], c[1]) for n, c in counts.items()}, prior))
     final = log_odds({n: (c[0] + c[2], c[1] + c[3]) for n, c in counts.items()}, prior)
 
