@@ -18,32 +18,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import importlib
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.plans.daily import ingest, lake_landing
 from shoplake.session import build_session
 
 
-def lake_landing(lake: str, folders: dict[str, str] | None = None):
-    """The landing zone of a lake folder."""
-    from shoplake.plans.refresh import Landing
-    return Landing(f"{lake}/landing", f"{lake}/control/audit", f"{lake}/landing/customer_reviews", f"{lake}/archive", folders or {})
-
-
-def ingest(spark: SparkSession, lake: str, database: str, config: DataFrame, source: Callable[[str], DataFrame]) -> None:
-    """Lands what changed in a source database; raises at the end if a table failed."""
-    from shoplake import specs
-    from shoplake.plans.ingest import RunLog, ingest_database
-    from shoplake.plans.store import applied_batches
-    landing = lake_landing(lake)
-    applied = {b for spec in specs.BATCH_TABLES for b in applied_batches(spark, f"{lake}/warehouse", spec.silver_name)}
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ingest_database(spark, config=config, audit_path=landing.audit, source=source, landing_root=landing.root, database=database,
-                    run_ts=now, log=RunLog(), archive_root=landing.archive, applied=applied,
-                    log_root=f"{lake}/control", exact_times=True).raise_failures()
-
-
 def main(argv: list[str] | None = None) -> None:
     """Parses the command line and runs the chosen job."""
     ap = argparse.ArgumentParser(prog="shoplake")

@@ -92,16 +92,22 @@ def _typed(col: str, dtype: T.DataType):
     return c.cast(dtype).alias(col)
 
 
-def read_json_batches(spark: SparkSession, paths: list[str] | str, spec: TableSpec) -> DataFrame:
+def read_json_batches(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
+                      renamed: dict[str, str] | None = None) -> DataFrame:
     """Raw landed rows (all text) plus ``source_file`` = the batch file name.
 
     ``paths`` are batch folders or a glob such as ``<dir>/*.json``; only
     ``*.json`` part files are read.  Records that are not valid JSON fail
-    the job.
+    the job.  ``renamed`` maps names that the source gave to columns later to
+    the names they have here; batches may use either.
     """
-    reader = (spark.read.schema(wire_schema(spec)).option("mode", "FAILFAST")
+    renamed = renamed or {}
+    schema = T.StructType([*wire_schema(spec).fields, *(T.StructField(n, T.StringType()) for n in renamed)])
+    reader = (spark.read.schema(schema).option("mode", "FAILFAST")
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json"))
     df = reader.json(paths)
+    for later, name in renamed.items():
+        df = df.withColumn(name, F.coalesce(name, later)).drop(later)
     return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"),
                                                          r"/([^/]+\.json)/(?:[^/]+/)*[^/]+$", 1))
 
