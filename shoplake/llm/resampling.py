@@ -85,7 +85,7 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         more = text[first + width] == text[first]
         first, gram = first[more], gram[more]
         pairs = pa.array(gram * max(1, len(spelled)) + word[first + width]).dictionary_encode()
-        gram = pairs.indices.to_numpy()
+        gram = pairs.indices.to_numpy().astype(np.int64)  # numbers of longer n-grams outgrow 32 bits
         start, end = np.divmod(pairs.dictionary.to_numpy(), max(1, len(spelled)))
         hashes = joined_hashes(hashes[start], behind[end], length[end], further, end)
 

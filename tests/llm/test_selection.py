@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shoplake.llm import mixing, resampling, spelling
@@ -66,6 +67,13 @@ def test_resampling_equals_brute_force(spark, docs, rows):
     assert resampling.resample(docs.where("doc_id < 0"), docs).count() == 0
 
 
+def test_ngrams_of_many_distinct_words():
+    """More distinct word pairs times words than 32 bits can number."""
+    words = [f"w{i}" for i in range(60_000)]
+    for width, (_, buckets) in enumerate(resampling.ngram_buckets(pa.array([" ".join(words)])), 1):
+        assert buckets.tolist() == [zlib.crc32(" ".join(words[i:i + width]).encode()) % 10_000 for i in range(len(words) - width + 1)]
+
+
 def test_mix_meets_targets(docs, rows):
     size = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
     sizes = Counter()
