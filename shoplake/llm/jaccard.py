@@ -8,7 +8,9 @@ and the pairs that are left are decided by intersecting the sorted arrays.
 
 Blocks come from signatures of small parts of a set.  Two sets of the wanted
 similarity differ in so few n-grams that all of their parts differ less than
-once in ten million pairs.  Very small sets have a signature for everything
+once in ten million pairs.  Parts of one or two n-grams do not count: phrases
+that unrelated texts share would join ever larger blocks as a corpus grows.
+Very small sets have a signature for everything
 that a similar set may share with them, which misses none.
 """
 
@@ -29,6 +31,7 @@ from shoplake.operators.graph import connected_components
 from shoplake.session import scratch_path
 
 FIRST_BAND = 7          # smaller sets meet by what they may share with each other
+LEAST_IN_PART = 3       # one or two n-grams are common to many unrelated texts
 BITMAP_BITS = 4096
 REMEMBERED_WORDS = 400_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -65,10 +68,17 @@ def shingle_set(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
 
 
 def parts_needed(similarity: float, missed: float = 1e-8) -> int:
-    """Parts of which at least one is equal in two sets of this similarity, but
-    for a share ``missed`` of pairs.  A part holds up to 7 n-grams of a set."""
-    equal = math.exp(-7 * 2 / (1 + similarity) * (1 - similarity))
-    return math.ceil(math.log(missed) / math.log(1 - equal))
+    """Parts of which at least one is equal in two sets of this similarity, and
+    holds enough n-grams to count, but for a share ``missed`` of pairs."""
+    def equal(grams: float) -> float:
+        """Chance of such a part where one holds this many n-grams on average."""
+        union = grams * 2 / (1 + similarity)
+        both = union * similarity
+        too_few = sum(math.exp(-both) * both**k / math.factorial(k) for k in range(LEAST_IN_PART))
+        return math.exp(both - union) * (1 - too_few)
+
+    # The chance is least at an end of what parts hold on average.
+    return math.ceil(math.log(missed) / math.log(1 - min(equal(FIRST_BAND), equal(FIRST_BAND / 2 * similarity))))
 
 
 def shared_signatures(grams: np.ndarray, similarity: float) -> np.ndarray:
@@ -97,7 +107,7 @@ def part_signatures(grams: np.ndarray, similarity: float, wanted_parts: int) ->
         wanted = part < wanted_parts
         sums = np.zeros(wanted_parts, dtype=np.uint64)
         np.add.at(sums, part[wanted].astype(np.int64), mix(mixed[wanted]))
-        filled = np.flatnonzero(sums)
+        filled = np.flatnonzero(np.bincount(part[wanted].astype(np.int64), minlength=wanted_parts) >= LEAST_IN_PART)
         out.append(mix(sums[filled] * ODD + (filled + b * wanted_parts).astype(np.uint64)))
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
