@@ -12,6 +12,8 @@ from shoplake.functions.columns import batch_date, month_start
 from shoplake.plans.sales import sale_lines
 from shoplake.sources.tables import latest_full_load, read_landing
 
+SALE_PARTS = 16
+
 
 def least_supply_prices(bridge: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
     """The least price over all suppliers of a product as steps in time, cut at
@@ -50,9 +52,12 @@ def margin_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_landing(spark, data_dir, S.ORDERS)
     first, last = orders.agg(F.min("order_date"), F.max("order_date")).first()
     steps = least_supply_prices(read_landing(spark, data_dir, S.PRODUCT_SUPPLIERS), first, last)
-    at_sale = F.expr("l.product_id = c.product_id AND l.month = c.month AND l.order_date >= c.since "
+    at_sale = F.expr("l.product_id = c.product_id AND l.month = c.month AND l.part = c.part AND l.order_date >= c.since "
                      "AND (c.until IS NULL OR l.order_date < c.until)")
     costed = F.when(F.col("unit_cost").isNotNull(), F.col("amount"))
+    # A product that sells very often meets copies of its steps in several tasks.
+    lines = lines.withColumn("part", F.pmod(F.xxhash64("order_date"), F.lit(SALE_PARTS)).cast("int"))
+    steps = steps.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALE_PARTS - 1))))
     sums = (lines.alias("l").join(steps.alias("c"), at_sale, "left").groupBy("l.product_id", "l.month")
             .agg(F.sum("amount").alias("revenue"), F.sum(costed).alias("costed_revenue"),
                  F.sum(F.col("unit_cost") * F.col("quantity")).alias("cost")))
