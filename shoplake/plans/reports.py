@@ -133,7 +133,8 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
         df = read_table(spark, data_dir, spec.landing_name)
         batch_col = "load_date" if spec is S.CUSTOMER_REVIEWS else "landing_file"
         content = [c for c in df.columns if c != batch_col]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # Copies are rare, so rows are dealt out by content once and counted there.
+        per_row = df.repartition(*content).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_content = per_row.groupBy(*content).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
         agg = per_content.agg(F.sum("_n").alias("total_rows"), F.sum("_rows").alias("distinct_rows"),
                               F.count(F.lit(1)).alias("distinct_content"))
