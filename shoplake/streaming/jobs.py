@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,7 +128,8 @@ def hourly_sales(spark: SparkSession, folder: str, state_root: str, emitted_root
     """Event-time hourly sales of order lines.
 
     A row is dropped when its ``updated_at`` is more than ``delay_hours``
-    older than the greatest ``updated_at`` of all earlier files.  Window
+    older than the greatest ``updated_at`` of all earlier batches; a micro-batch
+    may hold many batches, and a batch many part files.  Window
     totals are kept in a per-epoch table (one row per hour of the time
     span, so its size is bounded by the calendar); a window is emitted to
     ``emitted_root`` once the delay has passed its end, when no later row
@@ -144,9 +145,14 @@ def hourly_sales(spark: SparkSession, folder: str, state_root: str, emitted_root
         prev = state.latest_before(epoch)
         high_row = prev.agg(F.max("high")).first()
         high = high_row[0] if high_row else None
-        rows = df
-        if high is not None:
-            rows = df.where(F.col("updated_at") >= F.lit(high - dt.timedelta(hours=delay_hours)))
+        # One row per batch: the greatest time of all batches before it.
+        dated = df.withColumn("_day", batch_date("landing_file"))
+        earlier = F.max("_top").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+        limits = (dated.groupBy("_day").agg(F.max("updated_at").alias("_top"))
+                  .select(F.col("_day").alias("_of"), (F.greatest(earlier, F.lit(high).cast("timestamp"))
+                                                      - F.expr(f"INTERVAL {delay_hours} HOURS")).alias("_least")))
+        rows = (dated.join(F.broadcast(limits), F.col("_day").eqNullSafe(F.col("_of")))
+                .where(F.col("_least").isNull() | (F.col("updated_at") >= F.col("_least"))))
         new = (rows.groupBy(F.window("updated_at", "1 hour").start.alias("window_start"))
                .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
                     F.sum(line_amount()).cast("decimal(38,2)").alias("revenue")))
@@ -167,7 +173,7 @@ def hourly_sales(spark: SparkSession, folder: str, state_root: str, emitted_root
                 & ((F.lit(old_cut).isNull()) | (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(old_cut))))
             emitted.write(epoch, closed)
 
-    run(landing_stream(spark, folder, schema).writeStream.foreachBatch(step), checkpoint)
+    run(landing_stream(spark, folder, schema, files_per_trigger=None).writeStream.foreachBatch(step), checkpoint)
     return state, emitted
 
 
