@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import byte_bpe, contamination, jaccard, queries, secrets, toxicity
-from shoplake.llm.common import read, unused_name
+from shoplake.llm.common import broadcast_few, read, unused_name
 from shoplake.session import scratch_path
 
 
@@ -29,7 +29,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document, the one with the smallest id, of each group that shares
     four fifths of its five-word n-grams."""
     groups = jaccard.similar_groups(docs, percent=80, n=5)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    copies = (groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+              .where("not first").select("doc_id").checkpoint())
+    return docs.where("doc_id is not null").join(broadcast_few(copies), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

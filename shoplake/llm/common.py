@@ -11,16 +11,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 BatchFunction = Callable[[pa.RecordBatch], list]
 
+BROADCAST_IDS = 1_000_000  # more ids are shuffled, and so are the texts joined with them
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, one Parquet dataset per table."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def broadcast_few(ids: DataFrame) -> DataFrame:
+    """``ids`` (one column), sent to every task unless there are too many, so
+    that the texts joined with them stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def release_memory() -> None:
     """Gives freed memory back to the system.  Workers serve many tasks, and what
     one leaves behind would count against all later ones."""

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import release_memory, text_of
+from shoplake.llm.common import broadcast_few, release_memory, text_of
 from shoplake.operators.graph import connected_components
 from shoplake.session import scratch_path
 
@@ -210,8 +210,9 @@ def similar_groups(docs: DataFrame, percent: int = 85, n: int = 4, doc_id: str =
     sketch = spark.read.parquet(stored)
     first = sketch.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
+    # Dealt out by part once, for the count and for the join with it.
     parts = (sketch.where(F.size("parts") > 0).join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
-             .select("doc_id", "n_shingles", F.explode("parts").alias("part")))
+             .select("doc_id", F.explode("parts").alias("part")).repartition("part"))
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     near = parts.join(shared, "part").where("doc_id != least").select(F.col("doc_id").alias("src"), F.col("least").alias("dst"))
     blocks = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
@@ -220,7 +221,9 @@ def similar_groups(docs: DataFrame, percent: int = 85, n: int = 4, doc_id: str =
     tiled = tiles(blocks.join(sketch.select("doc_id", "n_shingles"), "doc_id"), similarity, tile_sets)
     copied = first.where("copies > 1").select(F.col("first_id").alias("doc_id"), "copies")
     tiled = tiled.join(copied, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    sets = shingle_bytes(rows.join(tiled, "doc_id").select("doc_id", "text", "block", "tasks", "copies"), n)
+    # Most texts are in no block; they are left out before the others are shuffled.
+    met = rows.join(broadcast_few(blocks.select("doc_id")), "doc_id", "left_semi")
+    sets = shingle_bytes(met.join(tiled, "doc_id").select("doc_id", "text", "block", "tasks", "copies"), n)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
