@@ -1,11 +1,12 @@
-"""Jobs whose tasks must not grow with the most frequent key."""
+"""Jobs whose tasks must not grow with the most frequent key, or with the tables."""
 
 import re
 
 import pytest
 from pyspark.ml.recommendation import ALSModel
 
-from shoplake.plans import gold, margins, models, reports
+from shoplake.plans import gold, margins, models, reports, silver
+from shoplake.sources import tables
 
 
 @pytest.fixture
@@ -26,6 +27,14 @@ def test_sales_of_a_product_are_grouped_by_time(spark, small_dir, sorted_joins):
         assert re.search(rf"hashpartitioning\({time}#\d+, product_id#\d+L?,", plan(build(spark, small_dir)))
 
 
+def test_larger_tables_are_dealt_out_to_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 1_000, raising=False)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for build, key in ((silver.silver_order_items, "order_item_id"), (gold.build_sales_summary_daily, "order_day#\\d+, product_id")):
+        found = re.search(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan(build(spark, small_dir)))
+        assert int(found[1]) > 2 * usual
+
+
 def test_sales_of_a_product_meet_its_costs_in_parts(spark, small_dir, sorted_joins):
     assert re.search(r"hashpartitioning\(product_id#\d+L?, month#\d+, part#\d+,", plan(margins.margin_at_sale(spark, small_dir)))
 
