@@ -1,11 +1,15 @@
 """The daily refresh writes every silver table and mart; a rerun rewrites the same rows."""
 
 import tempfile
+import threading
 from collections import Counter
+from functools import partial
 
 from shoplake.plans import gold, silver
-from shoplake.plans.refresh import GOLD, SILVER, refresh
+from shoplake.plans.refresh import GOLD, SILVER, Run, refresh
 from shoplake.plans.store import read_published
+from shoplake.session import side_by_side
+from shoplake.sources.landing import append_log
 from tests.oracle_compare import norm
 
 
@@ -31,3 +35,17 @@ def test_refresh_writes_tables_equal_to_the_queries(spark, small_dir):
     first = _rows(read_published(spark, warehouse, "customer_engagement"))
     refresh(spark, small_dir, warehouse)
     assert _rows(read_published(spark, warehouse, "customer_engagement")) == first
+
+
+def test_tables_are_built_side_by_side(spark, tmp_path):
+    run = Run(spark, str(tmp_path), None)
+    met = threading.Barrier(2)
+    together = lambda name: met.wait(timeout=30)  # fails unless both steps run at once
+    run.attempt([("a", together), ("b", together)])
+    assert run.failed == []
+
+
+def test_side_by_side_appends_keep_every_row(spark, tmp_path):
+    schema, path = "n long", str(tmp_path / "log")
+    side_by_side([partial(append_log, spark, [(n,)], schema, path) for n in range(8)])
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == list(range(8))
