@@ -30,7 +30,8 @@ def test_sales_of_a_product_are_grouped_by_time(spark, small_dir, sorted_joins):
 def test_larger_tables_are_dealt_out_to_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tables, "PARTITION_BYTES", 1_000, raising=False)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for build, key in ((silver.silver_order_items, "order_item_id"), (gold.build_sales_summary_daily, "order_day#\\d+, product_id")):
+    for build, key in ((silver.silver_order_items, "order_item_id"), (gold.build_sales_summary_daily, "order_day#\\d+, product_id"),
+                       (gold.build_customer_engagement, "customer_id#\\d+L, days_since_last_order")):
         found = re.search(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan(build(spark, small_dir)))
         assert int(found[1]) > 2 * usual
 
